@@ -97,3 +97,34 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set("catalogframes.shipped", "true")
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def fs_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly distributed) file system."""
+    fs, hpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def fs_touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    fs, hpath = _hadoop_fs(spark, path)
+    fs.create(hpath, True).close()
+
+
+def fs_signature(spark: SparkSession, path: str) -> str:
+    """A short fingerprint of the files under ``path`` (names, sizes, modification times)."""
+    import hashlib
+
+    fs, hpath = _hadoop_fs(spark, path)
+    files = fs.listFiles(hpath, True)
+    parts = []
+    while files.hasNext():
+        st = files.next()
+        parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:16]
