@@ -27,6 +27,7 @@ from catalogframes.namespaces import DCAT, DCT, RDF_TYPE
 from catalogframes.operators.graph import CORE_LANGS, DATASET, text_map_from_entries
 from catalogframes.operators.normalize import normalize_licenses, reconcile_rights
 from catalogframes.operators.vocab import Crosswalks, small_table
+from catalogframes.session import materialize
 
 QUALIFYING_SOURCE = "dcat_rdf_qualified"
 NOTIFICATION_USER = "harvest-notification"
@@ -392,7 +393,7 @@ def prepare_incoming(inp: HarvestInputs) -> Incoming:
     configs = source_configs(inp.sources)
     pages = harvestable_pages(inp.statements, inp.parsed_pages, configs)
     datasets = incoming_datasets(inp.statements, pages)
-    checked = assign_guids(check_owners(datasets, configs, inp.organizations))
+    checked = materialize(assign_guids(check_owners(datasets, configs, inp.organizations)), "incoming")
     return Incoming(configs, pages, checked)
 
 
@@ -424,7 +425,8 @@ def harvest(inp: HarvestInputs) -> dict[str, DataFrame]:
     w = (w.join(id_excl, ["doc_id", "node"], "left").join(lic_excl, ["doc_id", "node"], "left"))
     excluded = is_new & (F.coalesce("_id_excluded", F.lit(False)) | F.coalesce("_lic_excluded", F.lit(False)))
 
-    res = incoming_resources(inp.statements, w.select("doc_id", "node", "distributions"))
+    w = materialize(w, "accepted")
+    res = materialize(incoming_resources(inp.statements, w.select("doc_id", "node", "distributions")), "resources")
     updates = w.where(F.col("is_update")).withColumn("n_in", F.size("distributions"))
     changes = detect_changes(updates.select("source_id", "guid", "package_id", "doc_id", "node", "url",
                                             "modified", "n_in"), res, inp.stored)
@@ -440,6 +442,7 @@ def harvest(inp: HarvestInputs) -> dict[str, DataFrame]:
                    F.lit(None).cast("string").alias("package_id"), F.lit(None).cast("boolean").alias("changed"),
                    "run_id", "doc_id", "node", "fetched_at"))
     cols = ["source_id", "guid", "action", "package_id", "changed", "run_id", "doc_id", "node", "fetched_at"]
+    acc = materialize(acc, "reconciled")
     actions = acc.select(*cols).unionByName(rej)
 
     events = (acc.where(F.coalesce(F.col("changed"), F.lit(False)))

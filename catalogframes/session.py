@@ -16,6 +16,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
     "spark.sql.session.timeZone": "UTC",
+    "spark.driver.memory": "4g",
 }
 
 
@@ -33,8 +34,9 @@ def build_session(master: str = "local[*]", app: str = "catalogframes", **conf:
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and landed tables.
 
-    The cluster names it in ``spark.checkpoint.dir``; when unset (local runs and tests) a
-    folder under the system temporary directory is chosen and registered.
+    The cluster names it in ``spark.checkpoint.dir`` (a static setting, read from the
+    session).  When it is unset (local runs and tests) a folder under the system temporary
+    directory is chosen once and registered as the checkpoint directory.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -43,8 +45,8 @@ def scratch_root(spark: SparkSession) -> str:
         import tempfile
 
         configured = tempfile.mkdtemp(prefix="catalogframes-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(configured)
+    elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
