@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from catalogframes.plans import analytics_queries as A
 from catalogframes.plans import graph_queries as G
 from catalogframes.plans import harvest_queries as H
 from tests.helpers import duck, rows_of_duck, rows_of_spark
@@ -15,6 +16,7 @@ CASES = [
     (G.attach_distributions, G.ATTACH_DISTRIBUTIONS_SQL),
     (G.invalid_url_report, G.INVALID_URL_REPORT_SQL),
     (H.latest_package_revisions, H.LATEST_PACKAGE_REVISIONS_SQL),
+    (A.translation_coverage, A.TRANSLATION_COVERAGE_SQL),
 ]
 
 
