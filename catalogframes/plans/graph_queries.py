@@ -189,3 +189,15 @@ WHERE p IN ('http://www.w3.org/ns/dcat#landingPage', 'http://www.w3.org/ns/dcat#
            AND regexp_extract(o, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1) <> '-')
 GROUP BY doc_id, p, o
 """
+
+
+def dataset_relation_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    from catalogframes.operators.families import relation_components
+
+    return relation_components(_triples(spark, base_dir))
+
+
+def near_duplicate_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    from catalogframes.operators.families import near_duplicate_titles as find
+
+    return find(_triples(spark, base_dir))

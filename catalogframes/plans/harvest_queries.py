@@ -204,3 +204,37 @@ r AS (SELECT *, row_number() OVER (PARTITION BY package_id
 SELECT r.package_id, r.revision_at, r.source_id, r.body, n.n_revisions
 FROM r JOIN n USING (package_id) WHERE k = 1
 """
+
+
+# ----------------------------------------------------------------------------- harvest reports
+
+
+def reject_counts_by_reason(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected pages per source and reason, plus datasets whose owner check fails."""
+    pages = reject_bad_pages(spark, base_dir).groupBy("source_id", "reason").agg(F.count(F.lit(1)).alias("count"))
+    _, _, d = _all_incoming(spark, base_dir)
+    owners = (d.where(F.col("owner_status").isin("unknown organization", "wrong owner"))
+              .groupBy("source_id", F.col("owner_status").alias("reason")).agg(F.count(F.lit(1)).alias("count")))
+    return pages.unionByName(owners).groupBy("source_id", "reason").agg(F.sum("count").cast("long").alias("count"))
+
+
+def harvest_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per source run: pages, rejected pages, harvested datasets and the outcome counts of its GUIDs."""
+    keys = ["source_id", "run_id"]
+    pages = table(spark, base_dir, "source_pages").groupBy(*keys).agg(F.count(F.lit(1)).alias("pages"))
+    rejected = reject_bad_pages(spark, base_dir).groupBy(*keys).agg(F.count(F.lit(1)).alias("rejected_pages"))
+    out = harvest_outputs(spark, base_dir)
+    datasets = out["incoming"].groupBy(*keys).agg(F.count(F.lit(1)).alias("datasets"))
+    a = out["actions"]
+    outcomes = a.groupBy(*keys).agg(
+        *[F.count(F.when(F.col("action") == name, 1)).alias(name)
+          for name in ("created", "updated", "excluded", "rejected")],
+        F.count(F.when(F.col("changed"), 1)).alias("changed"))
+    counts = ["rejected_pages", "datasets", "created", "updated", "excluded", "rejected", "changed"]
+    j = (pages.join(rejected, keys, "left").join(datasets, keys, "left").join(outcomes, keys, "left"))
+    return j.select(*keys, F.col("pages").cast("long").alias("pages"),
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+
+
+def package_revision_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.package_revision_changes(table(spark, base_dir, "package_dumps"))
