@@ -201,3 +201,9 @@ def near_duplicate_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     from catalogframes.operators.families import near_duplicate_titles as find
 
     return find(_triples(spark, base_dir))
+
+
+def import_landed_triples(spark: SparkSession, base_dir: str) -> DataFrame:
+    from catalogframes.operators.importer import import_catalog
+
+    return import_catalog(_triples(spark, base_dir), crosswalks(spark, base_dir), ORGANIZATION_BASE)

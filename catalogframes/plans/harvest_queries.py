@@ -238,3 +238,16 @@ def harvest_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def package_revision_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.package_revision_changes(table(spark, base_dir, "package_dumps"))
+
+
+def import_harvested_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full dataset records of every dataset node of the fetched pages, with the page's source."""
+    from catalogframes.namespaces import ORGANIZATION_BASE
+    from catalogframes.operators.importer import import_catalog
+    from catalogframes.plans.inputs import crosswalks
+
+    landed = landed_pages(spark, base_dir)
+    records = import_catalog(landed.statements.select(*STATEMENT_COLUMNS), crosswalks(spark, base_dir),
+                             ORGANIZATION_BASE)
+    pages = landed.parsed_pages.select("doc_id", "source_id", "run_id", "page_no")
+    return records.join(pages, "doc_id", "left")
