@@ -408,7 +408,8 @@ def harvest(inp: HarvestInputs) -> dict[str, DataFrame]:
     """Reconcile every harvestable dataset node with the stored catalog.
 
     Returns DataFrames ``actions`` (source_id, guid, action, package_id, changed, run_id, doc_id,
-    node, fetched_at), ``changes`` (run_id, object_id, user_id, activity_type, message),
+    node, fetched_at), ``changes`` (run_id, object_id, user_id, activity_type, message, plus the
+    source_id and fetched_at of the page that produced the event),
     ``rejects`` (source_id, run_id, doc_id, identifier, reason, detail) and ``records`` (the
     incoming record of every created or updated package).
     """
@@ -447,7 +448,7 @@ def harvest(inp: HarvestInputs) -> dict[str, DataFrame]:
 
     events = (acc.where(F.coalesce(F.col("changed"), F.lit(False)))
               .select("run_id", F.col("package_id").alias("object_id"), F.lit(NOTIFICATION_USER).alias("user_id"),
-                      F.lit(CHANGED_PACKAGE).alias("activity_type"), "message"))
+                      F.lit(CHANGED_PACKAGE).alias("activity_type"), "message", "source_id", "fetched_at"))
     dataset_rejects = (inc.datasets.where(F.col("rejected"))
                        .select("source_id", "run_id", "doc_id", "identifier",
                                F.col("owner_error").alias("reason"), F.col("org_name").alias("detail")))

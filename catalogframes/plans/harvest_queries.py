@@ -163,7 +163,12 @@ def harvest_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def log_change_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return harvest_outputs(spark, base_dir)["changes"]
+    """Change events of the batch harvest, written to a table partitioned by run and read back."""
+    from catalogframes.operators.catalog import write_harvest
+
+    out = harvest_outputs(spark, base_dir)
+    written = write_harvest(out, table(spark, base_dir, "package_dumps"), new_scratch_path(spark, "harvest"))
+    return written["changes"].select("run_id", "object_id", "user_id", "activity_type", "message")
 
 
 def assign_names(spark: SparkSession, base_dir: str) -> DataFrame:
