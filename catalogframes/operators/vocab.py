@@ -111,8 +111,14 @@ def small_table(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
 class Crosswalks:
     """The crosswalk table with per-vocabulary lookups, built once and broadcast."""
 
-    def __init__(self, vocab_docs: DataFrame):
-        self.table = small_table(build_crosswalks(vocab_docs))
+    def __init__(self, vocab_docs: DataFrame | None = None, table: DataFrame | None = None):
+        source = table if table is not None else build_crosswalks(vocab_docs)
+        self.table = small_table(source)
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Crosswalks":
+        """Crosswalks from an already built ``(vocabulary, key, key_kind, canonical)`` table."""
+        return cls(table=table.select(*CROSSWALK_COLUMNS))
 
     def lookup(self, vocabulary: str, kinds: tuple[str, ...] | None = None) -> DataFrame:
         t = self.table.where(F.col("vocabulary") == vocabulary)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalogframes.operators.harvest import HarvestInputs
 from catalogframes.operators.records import stored_packages
-from catalogframes.operators.vocab import Crosswalks
+from catalogframes.operators.vocab import Crosswalks, build_crosswalks
 from catalogframes.session import fs_exists, fs_signature, fs_touch, scratch_root
 from catalogframes.sources.pages import LandedPages, land_pages
 from catalogframes.sources.tables import read_table, table_path
@@ -35,7 +35,12 @@ def landed_pages(spark: SparkSession, base_dir: str) -> LandedPages:
 
 
 def crosswalks(spark: SparkSession, base_dir: str) -> Crosswalks:
-    return Crosswalks(read_table(spark, base_dir, "vocab_docs"))
+    """The vocabulary crosswalks of ``base_dir``, built once per version of ``vocab_docs``."""
+    source = table_path(base_dir, "vocab_docs")
+    target = f"{scratch_root(spark)}/crosswalks/{fs_signature(spark, source)}"
+    if not fs_exists(spark, f"{target}/_SUCCESS"):
+        build_crosswalks(read_table(spark, base_dir, "vocab_docs")).write.mode("overwrite").parquet(target)
+    return Crosswalks.from_table(spark.read.parquet(target))
 
 
 def harvest_inputs(spark: SparkSession, base_dir: str, cw: Crosswalks | None = None) -> HarvestInputs:
