@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogframes.namespaces import (EU_THEME, FOAF, IANA_MEDIA_TYPES, RDF_TYPE, SKOS, SKOSXL)
+from catalogframes.session import materialize
 from catalogframes.sources.pages import decode_pages, statements_of
 
 # Largest crosswalk that is broadcast to every task.  Far above any real vocabulary.
@@ -48,7 +49,8 @@ def build_crosswalks(vocab_docs: DataFrame) -> DataFrame:
     * file_type: lower-cased last URI segment ('code') and aliases ('alias') → file-type URI
     * media_type: ``top/lower(name)`` ('code') → IANA URI ending in the record's file
     """
-    t = vocabulary_statements(vocab_docs)
+    # Decoded once and landed: every vocabulary below reads these statements.
+    t = materialize(vocabulary_statements(vocab_docs), "vocabulary-statements")
     concept = t.where((F.col("p") == RDF_TYPE) & (F.col("o") == SKOS + "Concept")).select("doc_id", "s").distinct()
 
     freq = t.where(F.col("doc_id") == "frequency")

@@ -61,7 +61,18 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``{base_dir}/{name}.parquet`` with its fixed schema."""
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read ``{base_dir}/{name}.parquet`` with its fixed schema.
+
+    With ``spread``, a scan that yields fewer splits than the cluster has cores (a small
+    table, or one large row group) is spread round-robin over that many partitions, so
+    decoding and per-row expressions use every core.  Filters and column pruning still
+    reach the scan below the exchange; a table already split finely is left as it is.
+    """
     schema = SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(base_dir, name)).select(*schema.fieldNames())
+    df = spark.read.schema(schema).parquet(table_path(base_dir, name)).select(*schema.fieldNames())
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
