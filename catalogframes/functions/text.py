@@ -40,9 +40,11 @@ def slug(text: Column) -> Column:
     return F.substring(F.regexp_replace(dashed, r"[^a-z0-9-]", ""), 1, SLUG_MAX)
 
 
-# Characters N-Triples forbids inside an IRI, with their UTF-8 percent encodings.
+# Characters N-Triples forbids inside an IRI, with their UTF-8 percent encodings
+# (space, angle brackets, quote, braces, bar, caret, backquote, backslash, tab, line breaks).
 _IRI_FORBIDDEN = [(" ", "%20"), ("<", "%3C"), (">", "%3E"), ('"', "%22"), ("{", "%7B"),
-                  ("}", "%7D"), ("|", "%7C"), ("^", "%5E"), ("`", "%60"), ("\\", "%5C")]
+                  ("}", "%7D"), ("|", "%7C"), ("^", "%5E"), ("`", "%60"), ("\\", "%5C"),
+                  ("\t", "%09"), ("\n", "%0A"), ("\r", "%0D")]
 
 _URL_RE = r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)"
 
@@ -52,7 +54,7 @@ def escape_iri(text: Column) -> Column:
     out = text
     for ch, enc in _IRI_FORBIDDEN:
         out = F.replace(out, F.lit(ch), F.lit(enc))
-    return F.regexp_replace(out, r"[\x00-\x1f]", "")
+    return out
 
 
 def clean_url(text: Column) -> Column:

@@ -210,7 +210,7 @@ def export_records(dumps: DataFrame, site_url: str, test_urls: Iterable[str],
     )
     if active_only:
         out = out.where(F.col("state") == "active")
-    uri = dataset_uri(F.col("body_uri"), F.col("extras"), F.col("identifier"), F.col("package_id"),
+    uri = dataset_uri(F.col("body_uri"), F.col("extras"), F.col("identifier"), F.col("id"),
                       site_url, test_urls)
     with_uri = out.withColumn("uri", uri).drop("body_uri")
     return with_uri.withColumn("resources", F.transform("resources", lambda r: r.withField(

@@ -207,3 +207,81 @@ def import_landed_triples(spark: SparkSession, base_dir: str) -> DataFrame:
     from catalogframes.operators.importer import import_catalog
 
     return import_catalog(_triples(spark, base_dir), crosswalks(spark, base_dir), ORGANIZATION_BASE)
+
+
+_T = "http://www.w3.org/1999/02/22-rdf-syntax-ns#type"
+_DS = "http://www.w3.org/ns/dcat#Dataset"
+
+# Reference SQL for all objects of the multi-valued link predicates, in document order.
+PIVOT_VALUE_LISTS_SQL = """
+SELECT doc_id, s, p, list(o ORDER BY ord) AS values
+FROM triples
+WHERE p IN ('http://www.w3.org/2000/01/rdf-schema#seeAlso', 'http://xmlns.com/foaf/0.1/page',
+            'http://purl.org/dc/terms/conformsTo', 'http://www.w3.org/ns/dcat#accessService')
+GROUP BY doc_id, s, p
+"""
+
+# Reference SQL for the scalar fields of every distribution node.
+PROJECT_DISTRIBUTIONS_SQL = r"""
+WITH nodes AS (SELECT DISTINCT doc_id, o AS node FROM triples WHERE p = 'http://www.w3.org/ns/dcat#distribution'),
+f AS (
+  SELECT doc_id, s,
+    arg_min(o, ord) FILTER (WHERE p = 'http://purl.org/dc/terms/identifier') AS identifier,
+    arg_min(o, ord) FILTER (WHERE p = 'http://www.w3.org/ns/dcat#accessURL') AS access_url,
+    arg_min(o, ord) FILTER (WHERE p = 'http://www.w3.org/ns/dcat#downloadURL') AS download_url,
+    arg_min(o, ord) FILTER (WHERE p = 'http://purl.org/dc/terms/coverage') AS coverage,
+    arg_min(o, ord) FILTER (WHERE p = 'http://www.w3.org/ns/dcat#temporalResolution') AS temporal_resolution,
+    arg_min(o, ord) FILTER (WHERE p = 'http://www.w3.org/ns/dcat#byteSize') AS byte_size_text
+  FROM triples GROUP BY doc_id, s)
+SELECT n.doc_id, n.node, f.identifier, coalesce(f.access_url, f.download_url, '') AS url, f.download_url,
+       f.coverage, f.temporal_resolution,
+       CASE WHEN regexp_full_match(f.byte_size_text, '[+-]?[0-9]+') THEN TRY_CAST(f.byte_size_text AS BIGINT) END
+         AS byte_size
+FROM nodes n LEFT JOIN f ON f.doc_id = n.doc_id AND f.s = n.node
+"""
+
+_EDGES = """
+WITH nodes AS (SELECT DISTINCT doc_id, s FROM triples WHERE p = '{t}' AND o = '{ds}'),
+e AS (
+  SELECT t.doc_id, t.s AS node, t.o AS target,
+         CAST(row_number() OVER (PARTITION BY t.doc_id, t.s ORDER BY t.ord) - 1 AS INTEGER) AS position
+  FROM triples t JOIN nodes n ON n.doc_id = t.doc_id AND n.s = t.s
+  WHERE t.p = '{edge}')
+"""
+
+# Reference SQL for the (relation, role) pairs of each dataset's qualified relations.
+RESOLVE_QUALIFIED_RELATIONS_SQL = _EDGES.format(t=_T, ds=_DS, edge="http://www.w3.org/ns/dcat#qualifiedRelation") + """
+, f AS (
+  SELECT doc_id, s,
+    arg_min(o, ord) FILTER (WHERE p = 'http://purl.org/dc/terms/relation') AS relation,
+    arg_min(o, ord) FILTER (WHERE p = 'http://www.w3.org/ns/dcat#hadRole') AS had_role
+  FROM triples GROUP BY doc_id, s)
+SELECT e.doc_id, e.node, e.position, f.relation, f.had_role
+FROM e LEFT JOIN f ON f.doc_id = e.doc_id AND f.s = e.target
+"""
+
+# Reference SQL for the contact points of each dataset.
+RESOLVE_CONTACT_POINTS_SQL = _EDGES.format(t=_T, ds=_DS, edge="http://www.w3.org/ns/dcat#contactPoint") + """
+, f AS (
+  SELECT doc_id, s,
+    arg_min(o, ord) FILTER (WHERE p = 'http://www.w3.org/2006/vcard/ns#fn') AS name,
+    arg_min(o, ord) FILTER (WHERE p = 'http://www.w3.org/2006/vcard/ns#hasEmail') AS email
+  FROM triples GROUP BY doc_id, s)
+SELECT e.doc_id, e.node, e.position, f.name, coalesce(replace(f.email, 'mailto:', ''), '') AS email
+FROM e LEFT JOIN f ON f.doc_id = e.doc_id AND f.s = e.target
+"""
+
+# Reference SQL for URL values kept as IRIs (forbidden characters percent-encoded) or nulled.
+CLEAN_URLS_SQL = r"""
+SELECT doc_id, ord,
+  CASE WHEN regexp_matches(o, '^[A-Za-z][A-Za-z0-9+.\-]*://')
+        AND regexp_extract(o, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1) NOT IN ('', '-')
+  THEN replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(
+         o, ' ', '%20'), '<', '%3C'), '>', '%3E'), '"', '%22'), '{', '%7B'), '}', '%7D'), '|', '%7C'), '^', '%5E'),
+         '`', '%60'), '\', '%5C'), chr(9), '%09'), chr(10), '%0A'), chr(13), '%0D')
+  END AS url
+FROM triples
+WHERE p IN ('http://www.w3.org/ns/dcat#landingPage', 'http://www.w3.org/ns/dcat#accessURL',
+            'http://www.w3.org/ns/dcat#downloadURL', 'http://xmlns.com/foaf/0.1/page',
+            'http://purl.org/dc/terms/relation')
+"""

@@ -17,6 +17,11 @@ CASES = [
     (G.invalid_url_report, G.INVALID_URL_REPORT_SQL),
     (H.latest_package_revisions, H.LATEST_PACKAGE_REVISIONS_SQL),
     (A.translation_coverage, A.TRANSLATION_COVERAGE_SQL),
+    (G.pivot_value_lists, G.PIVOT_VALUE_LISTS_SQL),
+    (G.project_distributions, G.PROJECT_DISTRIBUTIONS_SQL),
+    (G.resolve_qualified_relations, G.RESOLVE_QUALIFIED_RELATIONS_SQL),
+    (G.resolve_contact_points, G.RESOLVE_CONTACT_POINTS_SQL),
+    (G.clean_urls, G.CLEAN_URLS_SQL),
 ]
 
 
