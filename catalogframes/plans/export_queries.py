@@ -108,3 +108,50 @@ def publish_rdf_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the DCAT export as N-Triples shards under the scratch folder; the lines read back."""
     return write_ntriples(export_dcat_graph(spark, base_dir), new_scratch_path(spark, "published-ntriples"))
 
+
+
+_LATEST = """
+WITH ranked AS (
+  SELECT package_id, body, row_number() OVER (PARTITION BY package_id
+                                              ORDER BY revision_at DESC, length(body) DESC, body DESC) AS k
+  FROM package_dumps),
+latest AS (SELECT package_id, body FROM ranked WHERE k = 1 AND json_valid(body) AND json_type(body) = 'OBJECT'),
+uris AS (
+  SELECT package_id, body, json_extract_string(body, '$.state') AS state,
+    coalesce(nullif(json_extract_string(body, '$.uri'), ''),
+             list_filter(TRY_CAST(json_extract(body, '$.extras') AS STRUCT("key" VARCHAR, "value" VARCHAR)[]),
+                         lambda x: x."key" = 'uri' AND x."value" <> 'None')[1]."value", '') AS uri0,
+    coalesce(nullif(json_extract_string(body, '$.identifier'), ''), nullif(json_extract_string(body, '$.id'), ''))
+      AS perma_key
+  FROM latest),
+canonical AS (
+  SELECT package_id, body, state,
+    CASE WHEN uri0 <> '' AND NOT contains(uri0, 'https://test.catalog.portal.example') THEN uri0
+         WHEN perma_key IS NOT NULL THEN 'https://catalog.portal.example/perma/' || perma_key END AS uri
+  FROM uris)
+"""
+
+# Reference SQL for the public URI of every stored package (latest revision).
+CANONICALIZE_DATASET_URIS_SQL = _LATEST + "SELECT package_id, uri FROM canonical"
+
+# Reference SQL for the dcat:theme statements of active stored packages.
+EMIT_DCAT_THEMES_SQL = _LATEST + """
+, groups AS (
+  SELECT uri, unnest(TRY_CAST(json_extract(body, '$.groups') AS STRUCT(name VARCHAR)[])) AS g
+  FROM canonical WHERE state = 'active')
+SELECT DISTINCT uri AS s, 'http://www.w3.org/ns/dcat#theme' AS p,
+       'http://publications.europa.eu/resource/authority/data-theme/' || upper(g.name) AS o
+FROM groups WHERE g.name IS NOT NULL AND uri IS NOT NULL
+"""
+
+# Reference SQL for the contact points exported with both name and email.
+EMIT_DCAT_CONTACTS_SQL = _LATEST + """
+, contacts AS (
+  SELECT package_id,
+    unnest(TRY_CAST(json_extract(body, '$.contact_points') AS STRUCT(name VARCHAR, email VARCHAR)[])) AS c,
+    CAST(generate_subscripts(TRY_CAST(json_extract(body, '$.contact_points')
+                                      AS STRUCT(name VARCHAR, email VARCHAR)[]), 1) - 1 AS INTEGER) AS position
+  FROM canonical WHERE state = 'active')
+SELECT package_id, position, c.name AS name, 'mailto:' || c.email AS email_iri
+FROM contacts WHERE coalesce(c.name, '') <> '' AND coalesce(c.email, '') <> ''
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from catalogframes.plans import analytics_queries as A
+from catalogframes.plans import export_queries as X
 from catalogframes.plans import graph_queries as G
 from catalogframes.plans import harvest_queries as H
 from tests.helpers import duck, rows_of_duck, rows_of_spark
@@ -22,6 +23,9 @@ CASES = [
     (G.resolve_qualified_relations, G.RESOLVE_QUALIFIED_RELATIONS_SQL),
     (G.resolve_contact_points, G.RESOLVE_CONTACT_POINTS_SQL),
     (G.clean_urls, G.CLEAN_URLS_SQL),
+    (X.canonicalize_dataset_uris, X.CANONICALIZE_DATASET_URIS_SQL),
+    (X.emit_dcat_themes, X.EMIT_DCAT_THEMES_SQL),
+    (X.emit_dcat_contacts, X.EMIT_DCAT_CONTACTS_SQL),
 ]
 
 
