@@ -9,7 +9,7 @@ from catalogframes.namespaces import HYDRA, RDF_TYPE
 from catalogframes.operators import harvest as H
 from catalogframes.operators import records as R
 from catalogframes.plans.inputs import harvest_inputs, landed_pages, table
-from catalogframes.session import new_scratch_path
+from catalogframes.session import materialize, new_scratch_path
 from catalogframes.sources.pages import STATEMENT_COLUMNS
 
 # ----------------------------------------------------------------------------- pages
@@ -70,7 +70,8 @@ def _all_incoming(spark: SparkSession, base_dir: str) -> tuple[H.HarvestInputs,
     inp = harvest_inputs(spark, base_dir)
     configs = H.source_configs(inp.sources)
     datasets = H.incoming_datasets(inp.statements, inp.parsed_pages)
-    return inp, configs, H.assign_guids(H.check_owners(datasets, configs, inp.organizations))
+    checked = materialize(H.assign_guids(H.check_owners(datasets, configs, inp.organizations)), "incoming-checked")
+    return inp, configs, checked
 
 
 def validate_owners(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from catalogframes.operators.harvest import HarvestInputs
 from catalogframes.operators.records import stored_packages
 from catalogframes.operators.vocab import Crosswalks, build_crosswalks
-from catalogframes.session import fs_exists, fs_signature, fs_touch, scratch_root
+from catalogframes.session import fs_exists, fs_signature, fs_touch, materialize, scratch_root
 from catalogframes.sources.pages import LandedPages, land_pages
 from catalogframes.sources.tables import read_table, table_path
 
@@ -50,6 +50,7 @@ def harvest_inputs(spark: SparkSession, base_dir: str, cw: Crosswalks | None = N
         parsed_pages=landed.parsed_pages,
         sources=read_table(spark, base_dir, "harvest_sources"),
         organizations=read_table(spark, base_dir, "organizations"),
-        stored=stored_packages(read_table(spark, base_dir, "package_dumps")),
+        stored=materialize(stored_packages(read_table(spark, base_dir, "package_dumps")).drop("doc"),
+                           "stored-packages"),
         crosswalks=cw if cw is not None else crosswalks(spark, base_dir),
     )
