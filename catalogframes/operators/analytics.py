@@ -213,3 +213,30 @@ def identifiers_on_several_sources(statements: DataFrame) -> DataFrame:
         F.sum("n").alias("nodes"), F.max("n").alias("_max_on_page"))
     return (per_id.where((F.size("sources") > 1) | (F.col("_max_on_page") > 1))
             .select("identifier", "sources", F.col("nodes").cast("long").alias("nodes")))
+
+
+def license_coverage(statements: DataFrame, pages: DataFrame, cw: Crosswalks) -> DataFrame:
+    """Per source: distributions of the dataset nodes on ``pages`` and how their licences resolve.
+
+    ``statements`` are decoded page statements and ``pages`` the harvested pages
+    (``doc_id, source_id``).  A distribution counts once per page, however many datasets
+    list it.  Columns: source_id, distributions, stated (a non-blank ``dct:license`` or
+    ``dct:rights`` object), resolved (the licence or rights statement names an entry of the
+    licence vocabulary, after the Creative Commons rule), share (resolved / distributions).
+    Sources whose pages hold no distribution give no row.
+    """
+    page_sources = pages.select("doc_id", "source_id").distinct()
+    st = statements.join(page_sources.select("doc_id"), "doc_id", "left_semi")
+    dists = dataset_distributions(st).select("doc_id", F.col("target").alias("node")).distinct()
+    stated = (st.where(F.col("p").isin(DCT + "license", DCT + "rights") & (F.col("o_kind") != "bnode"))
+              .select("doc_id", F.col("s").alias("node")).distinct().withColumn("_stated", F.lit(True)))
+    resolved = (normalize.reconcile_rights(normalize.normalize_licenses(st, cw))
+                .where(F.col("rights").isNotNull() | F.col("license").isNotNull())
+                .select("doc_id", "node", F.lit(True).alias("_resolved")))
+    rows = (dists.join(page_sources, "doc_id")
+            .join(stated, ["doc_id", "node"], "left").join(resolved, ["doc_id", "node"], "left"))
+    counts = rows.groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("distributions"), F.count("_stated").alias("stated"),
+        F.count("_resolved").alias("resolved"))
+    return counts.select("source_id", *[F.col(c).cast("long").alias(c) for c in ("distributions", "stated", "resolved")],
+                         (F.col("resolved") / F.col("distributions")).cast("double").alias("share"))

@@ -22,10 +22,11 @@ RESOURCE = T.StructType([
 def latest_package_revisions(dumps: DataFrame) -> DataFrame:
     """One row per package: its greatest ``revision_at`` (ties: the larger body), exact repeats removed.
 
-    Repartitioning by ``package_id`` once serves both the de-duplication and the per-package
-    aggregation, so the dumps are shuffled a single time.
+    Exact repeats are removed by a shuffle on the whole revision key, so a package with very
+    many revisions is spread over many tasks; the per-package pick then aggregates partially
+    in each task before its own shuffle, moving one row per package and task.
     """
-    distinct = dumps.repartition("package_id").dropDuplicates(["package_id", "revision_at", "body"])
+    distinct = dumps.dropDuplicates(["package_id", "revision_at", "body"])
     order = F.struct("revision_at", F.length("body"), "body")
     best = F.max_by(F.struct("revision_at", "source_id", "body"), order)
     return (distinct.groupBy("package_id")

@@ -11,6 +11,8 @@ to a nested-loop join.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,22 +113,36 @@ def small_table(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
 
 
 class Crosswalks:
-    """The crosswalk table with per-vocabulary lookups, built once and broadcast."""
+    """The crosswalk table with per-vocabulary lookups.
+
+    Each lookup is aggregated once per ``Crosswalks`` object, cached, and marked for
+    broadcast only after its row count is checked (see ``small_table``); later joins reuse
+    it without another shuffle.
+    """
 
     def __init__(self, vocab_docs: DataFrame | None = None, table: DataFrame | None = None):
         source = table if table is not None else build_crosswalks(vocab_docs)
         self.table = small_table(source)
+        self._lookups: dict[tuple, DataFrame] = {}
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Crosswalks":
         """Crosswalks from an already built ``(vocabulary, key, key_kind, canonical)`` table."""
         return cls(table=table.select(*CROSSWALK_COLUMNS))
 
+    def _small(self, name: tuple, build: Callable[[], DataFrame]) -> DataFrame:
+        if name not in self._lookups:
+            self._lookups[name] = small_table(build())
+        return self._lookups[name]
+
     def lookup(self, vocabulary: str, kinds: tuple[str, ...] | None = None) -> DataFrame:
-        t = self.table.where(F.col("vocabulary") == vocabulary)
-        if kinds is not None:
-            t = t.where(F.col("key_kind").isin(list(kinds)))
-        return F.broadcast(t.groupBy("key").agg(F.min("canonical").alias("canonical")))
+        def build() -> DataFrame:
+            t = self.table.where(F.col("vocabulary") == vocabulary)
+            if kinds is not None:
+                t = t.where(F.col("key_kind").isin(list(kinds)))
+            return t.groupBy("key").agg(F.min("canonical").alias("canonical"))
+
+        return self._small(("lookup", vocabulary, kinds), build)
 
     def frequency(self) -> DataFrame:
         return self.lookup("frequency")
@@ -141,8 +157,11 @@ class Crosswalks:
         return self.lookup("language", ("concept",))
 
     def language_uri_by_code(self) -> DataFrame:
-        t = self.table.where((F.col("vocabulary") == "language") & (F.col("key_kind") == "concept"))
-        return F.broadcast(t.groupBy(F.col("canonical").alias("code")).agg(F.min("key").alias("uri")))
+        def build() -> DataFrame:
+            t = self.table.where((F.col("vocabulary") == "language") & (F.col("key_kind") == "concept"))
+            return t.groupBy(F.col("canonical").alias("code")).agg(F.min("key").alias("uri"))
+
+        return self._small(("language_uri_by_code",), build)
 
     def file_types(self) -> DataFrame:
         return self.lookup("file_type")
@@ -152,13 +171,19 @@ class Crosswalks:
 
     def licenses(self) -> DataFrame:
         """``(key, for_literal, for_iri, homepage)``: names match only literals."""
-        t = self.table.where(F.col("vocabulary") == "license")
-        return F.broadcast(t.groupBy("key").agg(
-            F.lit(True).alias("for_literal"),
-            F.max(F.col("key_kind") != "name").alias("for_iri"),
-            F.min("canonical").alias("homepage")))
+        def build() -> DataFrame:
+            t = self.table.where(F.col("vocabulary") == "license")
+            return t.groupBy("key").agg(
+                F.lit(True).alias("for_literal"),
+                F.max(F.col("key_kind") != "name").alias("for_iri"),
+                F.min("canonical").alias("homepage"))
+
+        return self._small(("licenses",), build)
 
     def license_concepts(self) -> DataFrame:
         """``(homepage, concept)`` for export."""
-        t = self.table.where((F.col("vocabulary") == "license") & (F.col("key_kind") == "concept"))
-        return F.broadcast(t.groupBy(F.col("canonical").alias("homepage")).agg(F.min("key").alias("concept")))
+        def build() -> DataFrame:
+            t = self.table.where((F.col("vocabulary") == "license") & (F.col("key_kind") == "concept"))
+            return t.groupBy(F.col("canonical").alias("homepage")).agg(F.min("key").alias("concept"))
+
+        return self._small(("license_concepts",), build)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from catalogframes.namespaces import DCAT, EU_THEME
 from catalogframes.operators import export as X
 from catalogframes.plans.inputs import crosswalks, table
-from catalogframes.session import new_scratch_path
-from catalogframes.sources.ntriples import write_ntriples
+from catalogframes.operators.graph_roundtrip import roundtrip_report
+from catalogframes.session import materialize, new_scratch_path
+from catalogframes.sources.ntriples import read_ntriples, write_ntriples
 
 # Portal settings: the public site, test environments whose URIs are replaced, the catalog node.
 SITE_URL = "https://catalog.portal.example"
@@ -109,6 +110,17 @@ def publish_rdf_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_ntriples(export_dcat_graph(spark, base_dir), new_scratch_path(spark, "published-ntriples"))
 
 
+def export_graph_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the DCAT export as N-Triples, decode the files again and compare statement by statement.
+
+    The export is landed once so that publishing and comparing read the same statements.
+    """
+    graph = materialize(export_dcat_graph(spark, base_dir), "exported-graph")
+    path = new_scratch_path(spark, "roundtrip-ntriples")
+    write_ntriples(graph, path)
+    return roundtrip_report(graph, read_ntriples(spark, path))
+
+
 
 _LATEST = """
 WITH ranked AS (

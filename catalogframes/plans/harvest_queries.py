@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogframes.namespaces import HYDRA, RDF_TYPE
+from catalogframes.operators import analytics as A
 from catalogframes.operators import harvest as H
 from catalogframes.operators import records as R
-from catalogframes.plans.inputs import harvest_inputs, landed_pages, table
+from catalogframes.plans.inputs import crosswalks, harvest_inputs, landed_pages, table
 from catalogframes.session import materialize, new_scratch_path
 from catalogframes.sources.pages import STATEMENT_COLUMNS
 
@@ -224,6 +225,14 @@ def reject_counts_by_reason(spark: SparkSession, base_dir: str) -> DataFrame:
     return pages.unionByName(owners).groupBy("source_id", "reason").agg(F.sum("count").cast("long").alias("count"))
 
 
+def license_coverage_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per harvest source: distributions on its harvested pages and the share whose licence resolves."""
+    landed = landed_pages(spark, base_dir)
+    pages = H.harvestable_pages(landed.statements, landed.parsed_pages,
+                                H.source_configs(table(spark, base_dir, "harvest_sources")))
+    return A.license_coverage(landed.statements, pages, crosswalks(spark, base_dir))
+
+
 def harvest_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per source run: pages, rejected pages, harvested datasets and the outcome counts of its GUIDs."""
     keys = ["source_id", "run_id"]

@@ -34,13 +34,21 @@ def landed_pages(spark: SparkSession, base_dir: str) -> LandedPages:
     return LandedPages(spark, target)
 
 
+# Crosswalks already loaded in a running application, by landed folder: their cached
+# lookup tables are shared by every job of that application.
+_LOADED: dict[tuple[str, str], Crosswalks] = {}
+
+
 def crosswalks(spark: SparkSession, base_dir: str) -> Crosswalks:
     """The vocabulary crosswalks of ``base_dir``, built once per version of ``vocab_docs``."""
     source = table_path(base_dir, "vocab_docs")
     target = f"{scratch_root(spark)}/crosswalks/{fs_signature(spark, source)}"
-    if not fs_exists(spark, f"{target}/_SUCCESS"):
-        build_crosswalks(read_table(spark, base_dir, "vocab_docs")).write.mode("overwrite").parquet(target)
-    return Crosswalks.from_table(spark.read.parquet(target))
+    key = (spark.sparkContext.applicationId, target)
+    if key not in _LOADED:
+        if not fs_exists(spark, f"{target}/_SUCCESS"):
+            build_crosswalks(read_table(spark, base_dir, "vocab_docs")).write.mode("overwrite").parquet(target)
+        _LOADED[key] = Crosswalks.from_table(spark.read.parquet(target))
+    return _LOADED[key]
 
 
 def harvest_inputs(spark: SparkSession, base_dir: str, cw: Crosswalks | None = None) -> HarvestInputs:

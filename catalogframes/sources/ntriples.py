@@ -1,4 +1,5 @@
-"""Write statement tables as sharded N-Triples text files (one statement per line).
+"""Write statement tables as sharded N-Triples text files (one statement per line), and read
+such files back.
 
 Each line is built with built-in string expressions, so the write is a narrow projection
 followed by ``write.text``: every task writes its own shard and no data passes through
@@ -8,10 +9,16 @@ backslash, quote, newline and carriage return and carry their tag or datatype.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from catalogframes.functions.text import escape_iri
+from catalogframes.session import ship_package
+from catalogframes.sources.rdf_text import RDFSyntaxError, parse_ntriples
 
 
 def _literal(text: Column) -> Column:
@@ -46,3 +53,50 @@ def write_ntriples(statements: DataFrame, path: str, compression: str | None = N
         writer = writer.option("compression", compression)
     writer.text(path)
     return statements.sparkSession.read.text(path).withColumnRenamed("value", "line")
+
+
+# ----------------------------------------------------------------------------- reading back
+
+DECODED_LINE = T.StructType([
+    T.StructField("line", T.StringType()),
+    T.StructField("s", T.StringType()),
+    T.StructField("p", T.StringType()),
+    T.StructField("o", T.StringType()),
+    T.StructField("o_kind", T.StringType()),
+    T.StructField("lang", T.StringType()),
+    T.StructField("datatype", T.StringType()),
+    T.StructField("error", T.StringType()),
+])
+
+_LINE_SCHEMA = pa.schema([(f.name, pa.string()) for f in DECODED_LINE.fields])
+
+
+def _decode_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        out = {name: [] for name in _LINE_SCHEMA.names}
+        for line in batch.column(0).to_pylist():
+            if line is None or not line.strip() or line.lstrip().startswith("#"):
+                continue
+            try:
+                statements, error = parse_ntriples(line), None
+                if len(statements) != 1:
+                    statements, error = [], f"{len(statements)} statements on one line"
+            except (RDFSyntaxError, RecursionError) as err:
+                statements, error = [], str(err)[:500]
+            row = statements[0] if statements else (None,) * 6
+            out["line"].append(line)
+            for name, value in zip(("s", "p", "o", "o_kind", "lang", "datatype"), row):
+                out[name].append(value)
+            out["error"].append(error)
+        yield pa.RecordBatch.from_pydict(out, schema=_LINE_SCHEMA)
+
+
+def read_ntriples(spark: SparkSession, path: str) -> DataFrame:
+    """Decode N-Triples text files line by line: one row per non-empty, non-comment line.
+
+    A line that holds exactly one statement gives its terms and a NULL ``error``; any other
+    line keeps its text and says why it was refused.  Lines are independent, so the files
+    split like any text input and every task decodes its own lines.
+    """
+    ship_package(spark)
+    return spark.read.text(path).mapInArrow(_decode_lines, DECODED_LINE)

@@ -148,16 +148,18 @@ class LandedPages:
 def land_pages(pages: DataFrame, path: str) -> LandedPages:
     """Decode ``pages`` once and write statements, rejects and the list of parsed pages.
 
-    Statements are partitioned by ``source_id`` so that per-source jobs prune files.  The
-    decoded rows are written once to a staging folder and split from there, so the decoder
-    runs once per page.  Rewriting the same ``path`` replaces its content.
+    Statements are partitioned by ``source_id`` so that per-source jobs prune files.  There is
+    no shuffle by source: each task writes the sources of its own pages, so a source holding
+    a large share of all pages is still written by many tasks.  The decoded rows are written
+    once to a staging folder and split from there, so the decoder runs once per page.
+    Rewriting the same ``path`` replaces its content.
     """
     spark = pages.sparkSession
     path = path.rstrip("/")
     staged = f"{path}/_decoded"
     decode_pages(pages).write.mode("overwrite").parquet(staged)
     decoded = spark.read.parquet(staged)
-    (statements_of(decoded).repartition("source_id").write.mode("overwrite")
+    (statements_of(decoded).sortWithinPartitions("source_id", "doc_id", "ord").write.mode("overwrite")
      .partitionBy("source_id").parquet(f"{path}/statements"))
     rejects_of(decoded).write.mode("overwrite").parquet(f"{path}/rejects")
     parsed_pages_of(decoded).write.mode("overwrite").parquet(f"{path}/parsed_pages")
