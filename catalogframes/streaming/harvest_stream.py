@@ -8,6 +8,7 @@ order and ``foreachBatch`` runs the batch operators on each micro-batch:
 * ``harvest_stream``: decode, check and reconcile the batch against the catalog snapshot
   the previous batch left, write this batch's snapshot, and append its actions, change
   events and running per-package change counts.
+* ``change_history``: every package's change events across batches, in order.
 
 Every write of a batch goes to a partition or folder named by the batch id and replaces
 it, so a batch that is retried after a failure, or replayed after a restart from the
@@ -18,7 +19,7 @@ pages already seen) are simply part of the batch in which they arrive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalogframes.operators.catalog import write_harvest
@@ -141,5 +142,20 @@ def stream_change_counts(spark: SparkSession, state_dir: str) -> DataFrame:
         F.max("last_fetched_at").alias("last_fetched_at"))
 
 
+def change_history(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Per changed package, its change events in the order the batches wrote them.
+
+    Columns: package_id, seq (1-based position in the package's history), batch_id, run_id,
+    source_id, fetched_at (of the page that produced the event) and message (the first
+    difference found).  A batch writes at most one event per package, so the window over a
+    package holds at most one row per batch, however large the catalog grows.
+    """
+    changes = spark.read.parquet(f"{state_dir.rstrip('/')}/changes")
+    w = Window.partitionBy("object_id").orderBy("batch_id", "fetched_at", "run_id", "message")
+    return changes.select(F.col("object_id").alias("package_id"), F.row_number().over(w).cast("int").alias("seq"),
+                          F.col("batch_id").cast("long").alias("batch_id"), "run_id", "source_id", "fetched_at",
+                          "message")
+
+
 def ingested_statements(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir.rstrip('/')}/statements").select(*STATEMENTS)
