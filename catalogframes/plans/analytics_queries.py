@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalogframes.namespaces import ORGANIZATION_BASE
 from catalogframes.operators import analytics as A
+from catalogframes.plans.graph_queries import KEYWORD_ROWS_SQL
 from catalogframes.plans.inputs import crosswalks, landed_pages, table
 
 
@@ -78,3 +79,17 @@ LEFT JOIN texts d ON d.doc_id = per.doc_id AND d.s = per.s AND d.lang = per.lang
   AND d.p = 'http://purl.org/dc/terms/description'
 GROUP BY per.org, per.lang
 """
+
+
+# Reference SQL for the ten keyword slugs used by most dataset nodes per language
+# (ties: slug ascending).
+TOP_KEYWORDS_BY_LANGUAGE_SQL = KEYWORD_ROWS_SQL + """
+, counts AS (
+  SELECT kw.lang, kw.slug, count(DISTINCT (kw.doc_id, kw.s)) AS datasets
+  FROM kw JOIN ds ON kw.doc_id = ds.doc_id AND kw.s = ds.s
+  GROUP BY kw.lang, kw.slug),
+ranked AS (
+  SELECT lang, slug, datasets, row_number() OVER (PARTITION BY lang ORDER BY datasets DESC, slug ASC) AS rank
+  FROM counts)
+SELECT lang, CAST(rank AS INTEGER) AS rank, slug, datasets FROM ranked WHERE rank <= 10
+"""

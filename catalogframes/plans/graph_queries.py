@@ -285,3 +285,42 @@ WHERE p IN ('http://www.w3.org/ns/dcat#landingPage', 'http://www.w3.org/ns/dcat#
             'http://www.w3.org/ns/dcat#downloadURL', 'http://xmlns.com/foaf/0.1/page',
             'http://purl.org/dc/terms/relation')
 """
+
+# Reference SQL for a keyword slug: accents stripped, lower-cased, trimmed, white space runs
+# to '-', characters outside [a-z0-9-] dropped, at most 100 characters.
+KEYWORD_SLUG_SQL = r"""left(regexp_replace(regexp_replace(regexp_replace(lower(strip_accents(o)),
+  '^\s+|\s+$', '', 'g'), '\s+', '-', 'g'), '[^a-z0-9-]', '', 'g'), 100)"""
+
+# Reference SQL (common part): dataset nodes, and the keyword rows with language and slug.
+KEYWORD_ROWS_SQL = f"""
+WITH ds AS (
+  SELECT DISTINCT doc_id, s FROM triples
+  WHERE p = '{_T}' AND o = '{_DS}'),
+kw AS (
+  SELECT doc_id, s, ord, coalesce(lower(lang), 'und') AS lang, {KEYWORD_SLUG_SQL} AS slug
+  FROM triples WHERE p = 'http://www.w3.org/ns/dcat#keyword' AND o_kind = 'literal')
+"""
+
+# Reference SQL for every keyword slug of each dataset node in document order, all languages.
+COLLECT_TAGS_SQL = KEYWORD_ROWS_SQL + """
+SELECT ds.doc_id, ds.s AS node,
+  coalesce(list(kw.slug ORDER BY kw.ord) FILTER (WHERE kw.slug IS NOT NULL), []::VARCHAR[]) AS tags
+FROM ds LEFT JOIN kw ON kw.doc_id = ds.doc_id AND kw.s = ds.s
+GROUP BY ds.doc_id, ds.s
+"""
+
+# Reference SQL for the slugged keywords of each dataset node per language; en, de, fr and it
+# are always present.
+GROUP_KEYWORDS_SQL = KEYWORD_ROWS_SQL + """
+, per_lang AS (
+  SELECT kw.doc_id, kw.s, kw.lang, list(kw.slug ORDER BY kw.ord) AS slugs
+  FROM kw JOIN ds ON kw.doc_id = ds.doc_id AND kw.s = ds.s
+  GROUP BY kw.doc_id, kw.s, kw.lang),
+core AS (
+  SELECT ds.doc_id, ds.s, c.lang, []::VARCHAR[] AS slugs
+  FROM ds CROSS JOIN (VALUES ('en'), ('de'), ('fr'), ('it')) AS c(lang)
+  WHERE NOT EXISTS (SELECT 1 FROM per_lang q WHERE q.doc_id = ds.doc_id AND q.s = ds.s AND q.lang = c.lang)),
+all_langs AS (SELECT * FROM per_lang UNION ALL SELECT * FROM core)
+SELECT doc_id, s AS node, map_from_entries(list(struct_pack(k := lang, v := slugs))) AS keywords
+FROM all_langs GROUP BY doc_id, s
+"""

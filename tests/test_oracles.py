@@ -26,6 +26,9 @@ CASES = [
     (X.canonicalize_dataset_uris, X.CANONICALIZE_DATASET_URIS_SQL),
     (X.emit_dcat_themes, X.EMIT_DCAT_THEMES_SQL),
     (X.emit_dcat_contacts, X.EMIT_DCAT_CONTACTS_SQL),
+    (G.group_keywords, G.GROUP_KEYWORDS_SQL),
+    (G.collect_tags, G.COLLECT_TAGS_SQL),
+    (A.top_keywords_by_language, A.TOP_KEYWORDS_BY_LANGUAGE_SQL),
 ]
 
 
