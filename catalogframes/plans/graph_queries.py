@@ -324,3 +324,43 @@ all_langs AS (SELECT * FROM per_lang UNION ALL SELECT * FROM core)
 SELECT doc_id, s AS node, map_from_entries(list(struct_pack(k := lang, v := slugs))) AS keywords
 FROM all_langs GROUP BY doc_id, s
 """
+
+# Reference SQL for one display title per dataset node: the last title per language
+# (untagged as de), then the first non-empty of de, fr, en, it, else ''.
+LOCALIZE_TITLES_SQL = f"""
+WITH ds AS (SELECT DISTINCT doc_id, s FROM triples WHERE p = '{_T}' AND o = '{_DS}'),
+t AS (
+  SELECT doc_id, s, coalesce(lower(lang), 'de') AS lang, arg_max(o, ord) AS text
+  FROM triples WHERE p = 'http://purl.org/dc/terms/title' AND o_kind = 'literal'
+  GROUP BY doc_id, s, coalesce(lower(lang), 'de')),
+w AS (
+  SELECT ds.doc_id, ds.s,
+    max(t.text) FILTER (WHERE t.lang = 'de') AS de, max(t.text) FILTER (WHERE t.lang = 'fr') AS fr,
+    max(t.text) FILTER (WHERE t.lang = 'en') AS en, max(t.text) FILTER (WHERE t.lang = 'it') AS it
+  FROM ds LEFT JOIN t ON t.doc_id = ds.doc_id AND t.s = ds.s
+  GROUP BY ds.doc_id, ds.s)
+SELECT doc_id, s AS node, coalesce(nullif(de, ''), nullif(fr, ''), nullif(en, ''), nullif(it, ''), '') AS title
+FROM w
+"""
+
+# Reference SQL for the related resources of each dataset with labels in en, de, fr and it:
+# the target's last label per language, an empty one filled from the first non-empty of
+# en, de, fr, it, else the URL.
+RESOLVE_RELATIONS_SQL = _EDGES.format(t=_T, ds=_DS, edge="http://purl.org/dc/terms/relation") + """
+, l AS (
+  SELECT doc_id, s, coalesce(lower(lang), 'de') AS lang, arg_max(o, ord) AS text
+  FROM triples WHERE p = 'http://www.w3.org/2000/01/rdf-schema#label' AND o_kind = 'literal'
+  GROUP BY doc_id, s, coalesce(lower(lang), 'de')),
+lw AS (
+  SELECT doc_id, s,
+    nullif(max(text) FILTER (WHERE lang = 'en'), '') AS en, nullif(max(text) FILTER (WHERE lang = 'de'), '') AS de,
+    nullif(max(text) FILTER (WHERE lang = 'fr'), '') AS fr, nullif(max(text) FILTER (WHERE lang = 'it'), '') AS it
+  FROM l GROUP BY doc_id, s),
+j AS (
+  SELECT e.doc_id, e.node, e.position, e.target AS url, lw.en, lw.de, lw.fr, lw.it,
+         coalesce(lw.en, lw.de, lw.fr, lw.it, e.target) AS fill
+  FROM e LEFT JOIN lw ON lw.doc_id = e.doc_id AND lw.s = e.target)
+SELECT doc_id, node, position, url,
+  MAP {'en': coalesce(en, fill), 'de': coalesce(de, fill), 'fr': coalesce(fr, fill), 'it': coalesce(it, fill)} AS label
+FROM j
+"""

@@ -29,6 +29,8 @@ CASES = [
     (G.group_keywords, G.GROUP_KEYWORDS_SQL),
     (G.collect_tags, G.COLLECT_TAGS_SQL),
     (A.top_keywords_by_language, A.TOP_KEYWORDS_BY_LANGUAGE_SQL),
+    (G.localize_titles, G.LOCALIZE_TITLES_SQL),
+    (G.resolve_relations, G.RESOLVE_RELATIONS_SQL),
 ]
 
 
