@@ -146,6 +146,29 @@ canonical AS (
 # Reference SQL for the public URI of every stored package (latest revision).
 CANONICALIZE_DATASET_URIS_SQL = _LATEST + "SELECT package_id, uri FROM canonical"
 
+# Reference SQL for the public URI of every stored resource: its 'uri' unless test-only,
+# else minted from the resource's package id and id, else ''.
+CANONICALIZE_RESOURCE_URIS_SQL = _LATEST + """
+, lists AS (
+  SELECT package_id,
+    TRY_CAST(json_extract(body, '$.resources') AS STRUCT(id VARCHAR, package_id VARCHAR, uri VARCHAR)[]) AS rs
+  FROM canonical),
+res AS (
+  SELECT package_id, unnest(rs) AS r, CAST(generate_subscripts(rs, 1) - 1 AS INTEGER) AS position
+  FROM lists),
+u AS (
+  SELECT package_id, position, r,
+    CASE WHEN contains(coalesce(r.uri, ''), 'https://test.catalog.portal.example') THEN ''
+         ELSE coalesce(r.uri, '') END AS u
+  FROM res)
+SELECT package_id, position,
+  CASE WHEN u NOT IN ('', 'None') THEN u
+       WHEN coalesce(r.package_id, '') <> '' AND coalesce(r.id, '') <> ''
+         THEN 'https://catalog.portal.example/dataset/' || r.package_id || '/resource/' || r.id
+       ELSE '' END AS uri
+FROM u
+"""
+
 # Reference SQL for the dcat:theme statements of active stored packages.
 EMIT_DCAT_THEMES_SQL = _LATEST + """
 , groups AS (

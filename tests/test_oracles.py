@@ -31,6 +31,7 @@ CASES = [
     (A.top_keywords_by_language, A.TOP_KEYWORDS_BY_LANGUAGE_SQL),
     (G.localize_titles, G.LOCALIZE_TITLES_SQL),
     (G.resolve_relations, G.RESOLVE_RELATIONS_SQL),
+    (X.canonicalize_resource_uris, X.CANONICALIZE_RESOURCE_URIS_SQL),
 ]
 
 
