@@ -169,6 +169,49 @@ SELECT package_id, position,
 FROM u
 """
 
+
+
+def _clean_url_sql(value: str) -> str:
+    """SQL for a value kept as an IRI (scheme, '://', authority other than '' or '-'), else NULL."""
+    forbidden = [(" ", "%20"), ("<", "%3C"), (">", "%3E"), ('"', "%22"), ("{", "%7B"), ("}", "%7D"),
+                 ("|", "%7C"), ("^", "%5E"), ("`", "%60"), ("\\", "%5C"), ("' || chr(9) || '", "%09"),
+                 ("' || chr(10) || '", "%0A"), ("' || chr(13) || '", "%0D")]
+    escaped = value
+    for ch, enc in forbidden:
+        escaped = f"replace({escaped}, '{ch}', '{enc}')"
+    return (f"CASE WHEN regexp_matches({value}, '^[A-Za-z][A-Za-z0-9+.\\-]*://') "
+            f"AND regexp_extract({value}, '^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?#]*)', 1) NOT IN ('', '-') "
+            f"THEN {escaped} END")
+
+
+# Reference SQL for the access and download URLs of the resources of active stored packages:
+# downloadURL when valid; accessURL the URL when valid, else the download URL when the URL is empty.
+EMIT_DISTRIBUTION_URLS_SQL = _LATEST + f"""
+, lists AS (
+  SELECT TRY_CAST(json_extract(body, '$.resources')
+                  AS STRUCT(id VARCHAR, package_id VARCHAR, uri VARCHAR, url VARCHAR, download_url VARCHAR)[]) AS rs
+  FROM canonical WHERE state = 'active'),
+res AS (SELECT unnest(rs) AS r FROM lists),
+u AS (
+  SELECT r, CASE WHEN contains(coalesce(r.uri, ''), 'https://test.catalog.portal.example') THEN ''
+                 ELSE coalesce(r.uri, '') END AS u
+  FROM res),
+c AS (
+  SELECT CASE WHEN u NOT IN ('', 'None') THEN u
+              WHEN coalesce(r.package_id, '') <> '' AND coalesce(r.id, '') <> ''
+                THEN 'https://catalog.portal.example/dataset/' || r.package_id || '/resource/' || r.id
+              ELSE '' END AS s,
+         r.url AS url, {_clean_url_sql("r.url")} AS clean_access, {_clean_url_sql("r.download_url")} AS clean_download
+  FROM u)
+SELECT DISTINCT s, p, o FROM (
+  SELECT s, 'http://www.w3.org/ns/dcat#downloadURL' AS p, clean_download AS o FROM c
+  UNION ALL
+  SELECT s, 'http://www.w3.org/ns/dcat#accessURL' AS p,
+         CASE WHEN clean_access IS NOT NULL THEN clean_access WHEN coalesce(url, '') = '' THEN clean_download END AS o
+  FROM c)
+WHERE o IS NOT NULL AND s <> ''
+"""
+
 # Reference SQL for the dcat:theme statements of active stored packages.
 EMIT_DCAT_THEMES_SQL = _LATEST + """
 , groups AS (

@@ -32,6 +32,7 @@ CASES = [
     (G.localize_titles, G.LOCALIZE_TITLES_SQL),
     (G.resolve_relations, G.RESOLVE_RELATIONS_SQL),
     (X.canonicalize_resource_uris, X.CANONICALIZE_RESOURCE_URIS_SQL),
+    (X.emit_distribution_urls, X.EMIT_DISTRIBUTION_URLS_SQL),
 ]
 
 
