@@ -118,21 +118,21 @@ def package_revision_changes(dumps: DataFrame) -> DataFrame:
 
     ``url_changed``: the 'url' differs ('' equals absent).  ``modified_changed``: the
     'modified' dates differ as instants (local text read as Europe/Zurich).
-    ``resources_delta``: new minus old resource count.  The window is partitioned by
-    package, so revisions of one package meet in one task and packages spread evenly.
+    ``resources_delta``: new minus old resource count.  Revisions are ordered by time, then
+    url, modified, resource count and a hash of the body; the previous revision is found
+    without sending all revisions of a package to one task (``sequences.with_previous``).
     """
-    from pyspark.sql import Window
-
     from catalogframes.functions.dates import with_instants_differ
+    from catalogframes.operators.sequences import with_previous
 
     rows = parse_bodies(dumps.select("package_id", "revision_at", "body").distinct())
     typed = rows.select("package_id", "revision_at", F.coalesce(field("url"), F.lit("")).alias("url"),
                         field("modified").alias("modified"),
-                        F.coalesce(F.size(field("resources", type_="array<variant>")), F.lit(0)).alias("n"))
-    w = Window.partitionBy("package_id").orderBy("revision_at", "url", "modified", "n")
-    prev = (typed.withColumn("prev_url", F.lag("url").over(w)).withColumn("prev_modified", F.lag("modified").over(w))
-            .withColumn("prev_n", F.lag("n").over(w)).withColumn("_k", F.row_number().over(w))
-            .where(F.col("_k") > 1))
+                        F.coalesce(F.size(field("resources", type_="array<variant>")), F.lit(0)).alias("n"),
+                        F.sha2(F.col("body"), 256).alias("body_hash"))
+    prev = (with_previous(typed, "package_id", ["revision_at", "url", "modified", "n", "body_hash"],
+                          ["url", "modified", "n"])
+            .where(F.col("prev_n").isNotNull()))
     prev = with_instants_differ(prev, "prev_modified", "modified", "modified_changed")
     return prev.select("package_id", "revision_at", (F.col("url") != F.col("prev_url")).alias("url_changed"),
                        "modified_changed", (F.col("n") - F.col("prev_n")).cast("int").alias("resources_delta"))
