@@ -212,6 +212,23 @@ SELECT DISTINCT s, p, o FROM (
 WHERE o IS NOT NULL AND s <> ''
 """
 
+# Reference SQL for schema.org temporalCoverage of active stored packages: their first period
+# as 'start/end', or the single non-empty bound's first ten characters.
+EMIT_SCHEMAORG_COVERAGE_SQL = _LATEST + """
+, periods AS (
+  SELECT package_id,
+    TRY_CAST(json_extract(body, '$.temporals') AS STRUCT(start_date VARCHAR, end_date VARCHAR)[]) AS ts
+  FROM canonical WHERE state = 'active'),
+first_period AS (
+  SELECT package_id, coalesce(ts[1].start_date, '') AS start_date, coalesce(ts[1].end_date, '') AS end_date
+  FROM periods WHERE len(ts) > 0)
+SELECT package_id,
+  CASE WHEN start_date <> '' AND end_date <> '' THEN start_date || '/' || end_date
+       WHEN start_date <> '' THEN left(start_date, 10)
+       ELSE left(end_date, 10) END AS coverage
+FROM first_period WHERE start_date <> '' OR end_date <> ''
+"""
+
 # Reference SQL for the dcat:theme statements of active stored packages.
 EMIT_DCAT_THEMES_SQL = _LATEST + """
 , groups AS (

@@ -33,6 +33,7 @@ CASES = [
     (G.resolve_relations, G.RESOLVE_RELATIONS_SQL),
     (X.canonicalize_resource_uris, X.CANONICALIZE_RESOURCE_URIS_SQL),
     (X.emit_distribution_urls, X.EMIT_DISTRIBUTION_URLS_SQL),
+    (X.emit_schemaorg_coverage, X.EMIT_SCHEMAORG_COVERAGE_SQL),
 ]
 
 
