@@ -364,3 +364,52 @@ SELECT doc_id, node, position, url,
   MAP {'en': coalesce(en, fill), 'de': coalesce(de, fill), 'fr': coalesce(fr, fill), 'it': coalesce(it, fill)} AS label
 FROM j
 """
+
+# Reference SQL for one publisher per dataset node having dct:publisher (the last wins): URL
+# from foaf:homepage, the node IRI or the organization suffix of the identifier; name by the
+# publisher node's type.
+RESOLVE_PUBLISHERS_SQL = f"""
+WITH ds AS (SELECT DISTINCT doc_id, s FROM triples WHERE p = '{_T}' AND o = '{_DS}'),
+pub AS (
+  SELECT t.doc_id, t.s, arg_max(struct_pack(o := t.o, kind := t.o_kind), t.ord) AS publisher
+  FROM triples t JOIN ds ON ds.doc_id = t.doc_id AND ds.s = t.s
+  WHERE t.p = 'http://purl.org/dc/terms/publisher'
+  GROUP BY t.doc_id, t.s),
+ident AS (
+  SELECT doc_id, s, arg_min(o, ord) AS identifier
+  FROM triples WHERE p = 'http://purl.org/dc/terms/identifier' GROUP BY doc_id, s),
+tgt AS (
+  SELECT doc_id, s,
+    arg_min(o, ord) FILTER (WHERE p = 'http://xmlns.com/foaf/0.1/homepage') AS homepage,
+    bool_or(p = '{_T}' AND o = 'http://xmlns.com/foaf/0.1/Agent') AS is_agent,
+    bool_or(p = '{_T}' AND o = 'http://xmlns.com/foaf/0.1/Organization') AS is_org,
+    arg_min(o, ord) FILTER (WHERE p = 'http://xmlns.com/foaf/0.1/name') AS first_name,
+    arg_min(o, ord) FILTER (WHERE p = 'http://www.w3.org/2000/01/rdf-schema#label') AS first_label
+  FROM triples GROUP BY doc_id, s),
+names AS (
+  SELECT doc_id, s, coalesce(lower(lang), 'de') AS lang, arg_max(o, ord) AS text
+  FROM triples WHERE p = 'http://xmlns.com/foaf/0.1/name' AND o_kind = 'literal'
+  GROUP BY doc_id, s, coalesce(lower(lang), 'de')),
+named AS (SELECT DISTINCT doc_id, s FROM names),
+name_maps AS (
+  SELECT doc_id, s, map_from_entries(list(struct_pack(k := lang, v := text))) AS m
+  FROM (
+    SELECT doc_id, s, lang, text FROM names
+    UNION ALL
+    SELECT n.doc_id, n.s, c.lang, '' FROM named n CROSS JOIN (VALUES ('en'), ('de'), ('fr'), ('it')) AS c(lang)
+    WHERE NOT EXISTS (SELECT 1 FROM names x WHERE x.doc_id = n.doc_id AND x.s = n.s AND x.lang = c.lang))
+  GROUP BY doc_id, s)
+SELECT pub.doc_id, pub.s AS node,
+  coalesce(tgt.homepage,
+           CASE WHEN pub.publisher.kind = 'iri' THEN pub.publisher.o END,
+           CASE WHEN len(string_split(ident.identifier, '@')) >= 2
+                THEN 'https://opendata.swiss/organization/' || string_split(ident.identifier, '@')[2] END,
+           '') AS url,
+  CASE WHEN tgt.is_agent THEN coalesce(name_maps.m, MAP {{'en': '', 'de': '', 'fr': '', 'it': ''}})
+       WHEN tgt.is_org THEN MAP {{'und': coalesce(tgt.first_name, '')}}
+       ELSE MAP {{'und': coalesce(tgt.first_label, '')}} END AS name
+FROM pub
+LEFT JOIN ident ON ident.doc_id = pub.doc_id AND ident.s = pub.s
+LEFT JOIN tgt ON tgt.doc_id = pub.doc_id AND tgt.s = pub.publisher.o
+LEFT JOIN name_maps ON name_maps.doc_id = pub.doc_id AND name_maps.s = pub.publisher.o
+"""

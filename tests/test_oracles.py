@@ -34,6 +34,7 @@ CASES = [
     (X.canonicalize_resource_uris, X.CANONICALIZE_RESOURCE_URIS_SQL),
     (X.emit_distribution_urls, X.EMIT_DISTRIBUTION_URLS_SQL),
     (X.emit_schemaorg_coverage, X.EMIT_SCHEMAORG_COVERAGE_SQL),
+    (G.resolve_publishers, G.RESOLVE_PUBLISHERS_SQL),
 ]
 
 
