@@ -413,3 +413,22 @@ LEFT JOIN ident ON ident.doc_id = pub.doc_id AND ident.s = pub.s
 LEFT JOIN tgt ON tgt.doc_id = pub.doc_id AND tgt.s = pub.publisher.o
 LEFT JOIN name_maps ON name_maps.doc_id = pub.doc_id AND name_maps.s = pub.publisher.o
 """
+
+# Reference SQL for language-to-text maps of titles, descriptions, labels and names: literals
+# only, untagged as de, the last per language winning, en, de, fr and it always present.
+PIVOT_MULTILINGUAL_TEXT_SQL = """
+WITH texts AS (
+  SELECT doc_id, s, p, coalesce(lower(lang), 'de') AS lang, arg_max(o, ord) AS text
+  FROM triples
+  WHERE o_kind = 'literal' AND p IN ('http://purl.org/dc/terms/title', 'http://purl.org/dc/terms/description',
+                                     'http://www.w3.org/2000/01/rdf-schema#label', 'http://xmlns.com/foaf/0.1/name')
+  GROUP BY doc_id, s, p, coalesce(lower(lang), 'de')),
+keys AS (SELECT DISTINCT doc_id, s, p FROM texts),
+filled AS (
+  SELECT doc_id, s, p, lang, text FROM texts
+  UNION ALL
+  SELECT k.doc_id, k.s, k.p, c.lang, '' FROM keys k CROSS JOIN (VALUES ('en'), ('de'), ('fr'), ('it')) AS c(lang)
+  WHERE NOT EXISTS (SELECT 1 FROM texts x WHERE x.doc_id = k.doc_id AND x.s = k.s AND x.p = k.p AND x.lang = c.lang))
+SELECT doc_id, s, p, map_from_entries(list(struct_pack(k := lang, v := text))) AS text
+FROM filled GROUP BY doc_id, s, p
+"""

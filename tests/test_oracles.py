@@ -35,6 +35,7 @@ CASES = [
     (X.emit_distribution_urls, X.EMIT_DISTRIBUTION_URLS_SQL),
     (X.emit_schemaorg_coverage, X.EMIT_SCHEMAORG_COVERAGE_SQL),
     (G.resolve_publishers, G.RESOLVE_PUBLISHERS_SQL),
+    (G.pivot_multilingual_text, G.PIVOT_MULTILINGUAL_TEXT_SQL),
 ]
 
 
