@@ -68,35 +68,33 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for use with the local file system API."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def path_exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per session).
 
-    The package is zipped into the shared scratch folder and added with ``addPyFile``;
-    harmless when the package is already installed on the executors.
+    The package is zipped in memory, written to the shared scratch folder through the
+    cluster's file system, and added with ``addPyFile``; harmless when the package is
+    already installed on the executors.
     """
     if spark.conf.get("catalogframes.shipped", "false") == "true":
         return
+    import io
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = local_path(new_scratch_path(spark, "pyfiles"))
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "catalogframes.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    archive = f"{new_scratch_path(spark, 'pyfiles')}/catalogframes.zip"
+    fs, hpath = _hadoop_fs(spark, archive)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
     spark.sparkContext.addPyFile(archive)
     spark.conf.set("catalogframes.shipped", "true")
 
