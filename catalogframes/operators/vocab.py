@@ -115,14 +115,18 @@ def small_table(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
 class Crosswalks:
     """The crosswalk table with per-vocabulary lookups.
 
-    Each lookup is aggregated once per ``Crosswalks`` object, cached, and marked for
-    broadcast only after its row count is checked (see ``small_table``); later joins reuse
-    it without another shuffle.
+    The table is cached and its row count checked once.  Every lookup is a filter and
+    grouping of it, so it has at most as many rows: when the table is within the broadcast
+    bound, each lookup is marked for broadcast without a count of its own; otherwise each
+    lookup is counted on its own (see ``small_table``).  Lookups are built once per object.
     """
 
-    def __init__(self, vocab_docs: DataFrame | None = None, table: DataFrame | None = None):
+    def __init__(self, vocab_docs: DataFrame | None = None, table: DataFrame | None = None,
+                 max_rows: int = MAX_BROADCAST_ROWS):
         source = table if table is not None else build_crosswalks(vocab_docs)
-        self.table = small_table(source)
+        cached = source.cache()
+        self.bounded = cached.count() <= max_rows
+        self.table = F.broadcast(cached) if self.bounded else cached
         self._lookups: dict[tuple, DataFrame] = {}
 
     @classmethod
@@ -132,7 +136,7 @@ class Crosswalks:
 
     def _small(self, name: tuple, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._lookups:
-            self._lookups[name] = small_table(build())
+            self._lookups[name] = F.broadcast(build()) if self.bounded else small_table(build())
         return self._lookups[name]
 
     def lookup(self, vocabulary: str, kinds: tuple[str, ...] | None = None) -> DataFrame:
