@@ -266,3 +266,54 @@ def import_harvested_pages(spark: SparkSession, base_dir: str) -> DataFrame:
                              ORGANIZATION_BASE)
     pages = landed.parsed_pages.select("doc_id", "source_id", "run_id", "page_no")
     return records.join(pages, "doc_id", "left")
+
+
+def _iso_instant_sql(text: str) -> str:
+    """SQL for the instant of ISO date or date-time text (local text in Europe/Zurich), else NULL."""
+    iso = r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(\.\d+)?)?)?(Z|[+-]\d{2}:?\d{2})?$"
+    t = f"trim({text})"
+
+    def g(i: int) -> str:
+        return f"regexp_extract({t}, '{iso}', {i})"
+
+    local = (f"try(make_timestamp(CAST({g(1)} AS BIGINT), CAST({g(2)} AS BIGINT), CAST({g(3)} AS BIGINT), "
+             f"coalesce(TRY_CAST({g(4)} AS BIGINT), 0), coalesce(TRY_CAST({g(5)} AS BIGINT), 0), "
+             f"CAST(coalesce(TRY_CAST({g(6)} AS BIGINT), 0) AS DOUBLE)) "
+             f"+ CAST(left(rpad(substr({g(7)}, 2), 6, '0'), 6) AS BIGINT) * INTERVAL 1 MICROSECOND)")
+    off = g(8)
+    digits = f"replace({off}, ':', '')"
+    minutes = (f"(CASE WHEN substr({digits}, 1, 1) = '-' THEN -1 ELSE 1 END) * "
+               f"(CAST(substr({digits}, 2, 2) AS BIGINT) * 60 + CAST(substr({digits}, 4, 2) AS BIGINT))")
+    return (f"CASE WHEN regexp_matches({t}, '{iso}') AND coalesce(TRY_CAST({g(6)} AS BIGINT), 0) < 60 THEN "
+            f"CASE WHEN {off} = '' THEN timezone('Europe/Zurich', {local}) "
+            f"WHEN {off} = 'Z' THEN timezone('UTC', {local}) "
+            f"ELSE timezone('UTC', {local} - {minutes} * INTERVAL 1 MINUTE) END END")
+
+
+# Reference SQL for consecutive stored revisions of each package: distinct rows ordered by
+# revision time (then url, modified, resource count, body hash), compared with the one before.
+PACKAGE_REVISION_CHANGES_SQL = f"""
+WITH d AS (SELECT DISTINCT package_id, revision_at, body FROM package_dumps),
+typed AS (
+  SELECT package_id, revision_at, body,
+    CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN json_extract_string(body, '$.url') END AS url0,
+    CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN json_extract_string(body, '$.modified') END
+      AS modified,
+    CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.resources') = 'ARRAY'
+         THEN CAST(json_array_length(body, '$.resources') AS BIGINT) ELSE 0 END AS n
+  FROM d),
+ordered AS (
+  SELECT package_id, revision_at, coalesce(url0, '') AS url, modified, n,
+    row_number() OVER w AS k, lag(coalesce(url0, '')) OVER w AS prev_url, lag(modified) OVER w AS prev_modified,
+    lag(n) OVER w AS prev_n
+  FROM typed
+  WINDOW w AS (PARTITION BY package_id
+               ORDER BY revision_at, coalesce(url0, ''), modified NULLS FIRST, n, sha256(body)))
+SELECT package_id, revision_at, url <> prev_url AS url_changed,
+  CASE WHEN coalesce(prev_modified, '') = '' AND coalesce(modified, '') = '' THEN false
+       WHEN coalesce(prev_modified, '') = '' OR coalesce(modified, '') = '' THEN true
+       WHEN ({_iso_instant_sql("prev_modified")}) IS NULL OR ({_iso_instant_sql("modified")}) IS NULL THEN false
+       ELSE ({_iso_instant_sql("prev_modified")}) <> ({_iso_instant_sql("modified")}) END AS modified_changed,
+  CAST(n - prev_n AS INTEGER) AS resources_delta
+FROM ordered WHERE k > 1
+"""

@@ -36,6 +36,7 @@ CASES = [
     (X.emit_schemaorg_coverage, X.EMIT_SCHEMAORG_COVERAGE_SQL),
     (G.resolve_publishers, G.RESOLVE_PUBLISHERS_SQL),
     (G.pivot_multilingual_text, G.PIVOT_MULTILINGUAL_TEXT_SQL),
+    (H.package_revision_changes, H.PACKAGE_REVISION_CHANGES_SQL),
 ]
 
 
