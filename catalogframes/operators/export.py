@@ -347,57 +347,60 @@ def dcat_resource_arrays() -> list[Column]:
 # ----------------------------------------------------------------------------- vocabulary lookups
 
 
-def language_statements(records: DataFrame, res: DataFrame, cw: Crosswalks) -> DataFrame:
+def language_statements(records: DataFrame, res: DataFrame, cw: Crosswalks, keep: Iterable[str] = ()) -> DataFrame:
     """dct:language with the EU URI of each known code, for packages and resources."""
-    codes = (records.select(F.col("uri").alias("s"), F.explode("language").alias("code"))
-             .unionByName(res.select(F.col("r.canonical_uri").alias("s"), F.explode("r.language").alias("code"))))
+    keep = list(keep)
+    codes = (records.select(*keep, F.col("uri").alias("s"), F.explode("language").alias("code"))
+             .unionByName(res.select(*keep, F.col("r.canonical_uri").alias("s"), F.explode("r.language").alias("code"))))
     lang = cw.language_uri_by_code()
     return (codes.join(lang, "code")
-            .select("s", F.lit(DCT + "language").alias("p"), F.col("uri").alias("o"), F.lit("iri").alias("o_kind"),
+            .select(*keep, "s", F.lit(DCT + "language").alias("p"), F.col("uri").alias("o"), F.lit("iri").alias("o_kind"),
                     F.lit(None).cast("string").alias("lang"), F.lit(None).cast("string").alias("datatype")))
 
 
-def frequency_statements(records: DataFrame, cw: Crosswalks) -> DataFrame:
+def frequency_statements(records: DataFrame, cw: Crosswalks, keep: Iterable[str] = ()) -> DataFrame:
     """dct:accrualPeriodicity for known EU or legacy frequency URIs, unchanged; never completelyIrregular."""
     known = cw.frequency().select(F.col("key").alias("frequency"))
     return (records.where(F.col("frequency") != LEGACY_COMPLETELY_IRREGULAR)
             .join(known, "frequency", "left_semi")
-            .select(F.col("uri").alias("s"), F.lit(DCT + "accrualPeriodicity").alias("p"),
+            .select(*keep, F.col("uri").alias("s"), F.lit(DCT + "accrualPeriodicity").alias("p"),
                     F.col("frequency").alias("o"), F.lit("iri").alias("o_kind"),
                     F.lit(None).cast("string").alias("lang"), F.lit(None).cast("string").alias("datatype")))
 
 
-def license_statements(res: DataFrame, cw: Crosswalks) -> DataFrame:
+def license_statements(res: DataFrame, cw: Crosswalks, keep: Iterable[str] = ()) -> DataFrame:
     """dct:license / dct:rights: homepage → licence concept, with the concept's type."""
     kinds = F.array(
         F.struct(F.lit(DCT + "license").alias("p"), F.col("r.license").alias("homepage"),
                  F.lit(DCT + "LicenseDocument").alias("type")),
         F.struct(F.lit(DCT + "rights").alias("p"), F.col("r.rights").alias("homepage"),
                  F.lit(DCT + "RightsStatement").alias("type")))
-    vals = res.select(F.col("r.canonical_uri").alias("s"), F.inline(kinds))
+    keep = list(keep)
+    vals = res.select(*keep, F.col("r.canonical_uri").alias("s"), F.inline(kinds))
     j = vals.join(cw.license_concepts(), "homepage")
-    link_rows = j.select("s", "p", F.col("concept").alias("o"))
-    type_rows = j.select(F.col("concept").alias("s"), F.lit(RDF_TYPE).alias("p"), F.col("type").alias("o"))
+    link_rows = j.select(*keep, "s", "p", F.col("concept").alias("o"))
+    type_rows = j.select(*keep, F.col("concept").alias("s"), F.lit(RDF_TYPE).alias("p"), F.col("type").alias("o"))
     return link_rows.unionByName(type_rows).select(
-        "s", "p", "o", F.lit("iri").alias("o_kind"), F.lit(None).cast("string").alias("lang"),
+        *keep, "s", "p", "o", F.lit("iri").alias("o_kind"), F.lit(None).cast("string").alias("lang"),
         F.lit(None).cast("string").alias("datatype"))
 
 
-def format_statements(res: DataFrame, cw: Crosswalks) -> DataFrame:
+def format_statements(res: DataFrame, cw: Crosswalks, keep: Iterable[str] = ()) -> DataFrame:
     """dct:format (EU file type, else IANA media type by the format's keys) and dcat:mediaType (exact key)."""
     from catalogframes.operators.normalize import format_key, media_key
 
     ft = cw.file_types().select(F.col("key").alias("ft_key"), F.col("canonical").alias("ft_uri"))
     mt = cw.media_types().select(F.col("key").alias("mt_key"), F.col("canonical").alias("mt_uri"))
     mt_exact = cw.media_types().select(F.col("key").alias("mx_key"), F.col("canonical").alias("mx_uri"))
-    base = res.select(F.col("r.canonical_uri").alias("s"), F.col("r.format").alias("fmt"),
+    keep = list(keep)
+    base = res.select(*keep, F.col("r.canonical_uri").alias("s"), F.col("r.format").alias("fmt"),
                       F.col("r.media_type").alias("media"))
     j = (base.join(ft, format_key(F.col("fmt")) == F.col("ft_key"), "left")
          .join(mt, media_key(F.col("fmt")) == F.col("mt_key"), "left")
          .join(mt_exact, F.col("media") == F.col("mx_key"), "left"))
     arr = as_array(iri(F.col("s"), DCT + "format", F.coalesce("ft_uri", "mt_uri")),
                    iri(F.col("s"), DCAT + "mediaType", F.col("mx_uri")))
-    return statements(j, [arr])
+    return statements(j, [arr], keep)
 
 
 def catalog_statements(records: DataFrame, catalog_uri: str) -> DataFrame:
@@ -425,6 +428,28 @@ def export_dcat(records: DataFrame, cw: Crosswalks, catalog_uri: str) -> DataFra
     return graph(out)
 
 
+def export_dcat_by_package(records: DataFrame, cw: Crosswalks) -> DataFrame:
+    """The DCAT-AP statements of each stored package and its resources, keyed by ``package_id``.
+
+    The same statements as ``export_dcat`` without the catalog node; a statement shared by
+    several packages (a licence concept's type) appears once for each of them.
+    """
+    keep = ["package_id"]
+    res = resource_rows(records)
+    parts = [
+        statements(records, dcat_dataset_arrays(), keep),
+        statements(res, dcat_resource_arrays(), keep),
+        language_statements(records, res, cw, keep),
+        frequency_statements(records, cw, keep),
+        license_statements(res, cw, keep),
+        format_statements(res, cw, keep),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("package_id", *STATEMENT_FIELDS).distinct()
+
+
 # ----------------------------------------------------------------------------- schema.org
 
 

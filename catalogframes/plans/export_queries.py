@@ -16,6 +16,7 @@ from catalogframes.plans.inputs import crosswalks, table
 from catalogframes.operators.graph_roundtrip import roundtrip_report
 from catalogframes.session import materialize, new_scratch_path
 from catalogframes.sources.ntriples import read_ntriples, write_ntriples
+from catalogframes.sources.rdfxml import rdfxml_documents
 
 # Portal settings: the public site, test environments whose URIs are replaced, the catalog node.
 SITE_URL = "https://catalog.portal.example"
@@ -110,6 +111,14 @@ def publish_rdf_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_ntriples(export_dcat_graph(spark, base_dir), new_scratch_path(spark, "published-ntriples"))
 
 
+def publish_rdfxml_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One RDF/XML document per active stored package, written as a table and read back."""
+    by_package = X.export_dcat_by_package(_records(spark, base_dir), crosswalks(spark, base_dir))
+    path = new_scratch_path(spark, "published-rdfxml")
+    rdfxml_documents(by_package, "package_id").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def export_graph_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the DCAT export as N-Triples, decode the files again and compare statement by statement.
 

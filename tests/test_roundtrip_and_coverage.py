@@ -108,3 +108,23 @@ def test_license_coverage_matches_a_count_by_hand(spark, sf_small):
     cw = Crosswalks(read_table(spark, sf_small, "vocab_docs"))
     got = {r["source_id"]: tuple(r)[1:] for r in license_coverage(statements, pages, cw).collect()}
     assert got == {"a": (4, 2, 1, 0.25), "b": (1, 1, 1, 1.0)}
+
+
+def test_rdfxml_documents_decode_to_their_statements(spark):
+    from catalogframes.sources.pages import decode_pages, statements_of
+    from catalogframes.sources.rdfxml import rdfxml_documents
+
+    rows = [("pkg-1", *r) for r in ODD_GRAPH] + [("pkg-2", "http://ex.org/d/2", DCT + "title", "a < b & c", "literal",
+                                                  "fr", None)]
+    graph = spark.createDataFrame(rows, "package_id string, " + GRAPH_SCHEMA)
+    docs = rdfxml_documents(graph, "package_id")
+    assert docs.count() == 2
+    pages = docs.select(F.col("package_id").alias("doc_id"), F.lit(None).cast("string").alias("source_id"),
+                        F.lit(None).cast("string").alias("run_id"), F.lit(None).cast("int").alias("page_no"),
+                        F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
+                        F.lit("application/rdf+xml").alias("content_type"), F.col("document").alias("content"))
+    got = {(r["doc_id"], r["s"], r["p"], r["o"], r["o_kind"], r["lang"] or None, r["datatype"] or None)
+           for r in statements_of(decode_pages(pages)).collect()}
+    want = {(k, s, p, o, kind, (lang or "").lower() or None, None if lang else (dt or None))
+            for k, s, p, o, kind, lang, dt in rows}
+    assert got == want
