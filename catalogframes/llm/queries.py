@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogframes.llm import line_dedup, mixing
+from catalogframes.llm import line_dedup, mixing, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +22,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mix of all sources takes."""
     mix = mixing.mix_sources(_table(spark, folder, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of near copies that it belongs to."""
+    found = simhash.near_duplicates(_table(spark, folder, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
