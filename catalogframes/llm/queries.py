@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogframes.llm import line_dedup, mixing, simhash
+from catalogframes.llm import decontaminate, line_dedup, mixing, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +28,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint of every document and the group of near copies that it belongs to."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which benchmark items every document holds passages of, and how many of its words they cover."""
+    found = decontaminate.benchmark_hits(_table(spark, folder, "documents").select("doc_id", "text"),
+                                         _table(spark, folder, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.transform("hits", lambda h: h["item_id"])))
+    return found.select("doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
