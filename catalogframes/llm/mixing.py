@@ -126,3 +126,16 @@ def _expected_copies(classes: DataFrame, targets: DataFrame, most: float) -> Dat
     out = out.withColumn("expected", expected)
     return out.withColumn("rest", F.sum(F.col("words") * (F.col("expected") - F.floor("expected"))).over(source)).select(
         "source", "w", "source_size", "target", "expected", "rest")
+
+
+def take_mix(docs: DataFrame, **settings) -> DataFrame:
+    """``docs`` as ``mix_sources`` takes them: each row once for each of its copies.
+
+    ``copy`` numbers them from 1 and replaces a column of that name.
+    """
+    mix = mix_sources(docs, **settings).where(F.col("copies") > 0).select(
+        F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "copies").distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version"))
+    rest = [c for c in docs.columns if c != "copy"]
+    return docs.join(mix.withColumnRenamed("copies", "_copies"), same).select(
+        *rest, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogframes.llm import decontaminate, line_dedup, mixing, simhash
+from catalogframes.llm import decontaminate, line_dedup, mixing, quality, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,3 +37,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     items = F.array_sort(F.array_distinct(F.transform("hits", lambda h: h["item_id"])))
     return found.select("doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
                         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is of good quality; a fifth of the labels is held out for testing."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = quality.train(docs.where(~quality.held_out()), _table(spark, folder, "labels"))
+    return quality.score(docs, model).select(
+        "doc_id", quality.held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
