@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from catalogframes.llm.text import map_batches
 from catalogframes.session import materialize, ship_package
 
-BUCKETS = 1 << 14
+BUCKETS = 1 << 12
 NGRAMS = (2, 3, 4)
 #: Words whose features a task remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000

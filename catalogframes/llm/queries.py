@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogframes.llm import decontaminate, line_dedup, mixing, quality, simhash
+from catalogframes.llm import chat, decontaminate, line_dedup, mixing, quality, simhash, surrogates, tokens, topk
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +47,29 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.train(docs.where(~quality.held_out()), _table(spark, folder, "labels"))
     return quality.score(docs, model).select(
         "doc_id", quality.held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it passes 2,048 tokens."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = tokens.count_tokens(_table(spark, folder, "documents").select("doc_id", "text"), path)
+    return found.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
+                        (F.col("n_tokens") > 2048).alias("over_limit"), "n_chunks")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors with the highest inner product for each hundredth vector."""
+    return topk.top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation from the point of view of each of its speakers."""
+    return chat.rotate_perspectives(_table(spark, folder, "conversations"))
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with made-up data in place of personal data.
+
+    The key is for trying the job out; keep a secret one for texts that leave the house.
+    """
+    return surrogates.replace_personal_data(_table(spark, folder, "documents"), b"catalogframes")
