@@ -114,15 +114,15 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
     Other columns stay as they are, but for any of the two names above, which are replaced.
     """
     maps = line_bitmaps(docs, min_chars, min_docs).select(
-        F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("n_dropped").alias("_n"),
-        F.col("dropped").alias("_dropped"))
-    kept = F.filter(F.zip_with(lines_of(F.col("text")), bitmap_flags(F.col("_dropped")),
+        F.col("doc_id").alias("_kept_id"), F.col("version").alias("_kept_version"), F.col("n_dropped").alias("_kept_n"),
+        F.col("dropped").alias("_kept_map"))
+    kept = F.filter(F.zip_with(lines_of(F.col("text")), bitmap_flags(F.col("_kept_map")),
                                lambda line, gone: F.when(~F.coalesce(gone, F.lit(False)), line)),
                     lambda line: line.isNotNull())
     rest = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
-    joined = docs.join(maps, F.col("doc_id").eqNullSafe(F.col("_id"))
-                       & (F.xxhash64("text") == F.col("_version")), "left")
+    joined = docs.join(maps, F.col("doc_id").eqNullSafe(F.col("_kept_id"))
+                       & (F.xxhash64("text") == F.col("_kept_version")), "left")
     return joined.select(
-        *rest, F.when(F.col("_n").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n")).alias("text"),
+        *rest, F.when(F.col("_kept_n").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n")).alias("text"),
         F.size(lines_of(F.col("text"))).cast("long").alias("n_lines"),
-        F.coalesce("_n", F.lit(0)).cast("long").alias("n_dropped"))
+        F.coalesce("_kept_n", F.lit(0)).cast("long").alias("n_dropped"))

@@ -134,8 +134,8 @@ def take_mix(docs: DataFrame, **settings) -> DataFrame:
     ``copy`` numbers them from 1 and replaces a column of that name.
     """
     mix = mix_sources(docs, **settings).where(F.col("copies") > 0).select(
-        F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "copies").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version"))
+        F.col("doc_id").alias("_mix_id"), F.col("version").alias("_mix_version"), "copies").distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_mix_id")) & (F.xxhash64("text") == F.col("_mix_version"))
     rest = [c for c in docs.columns if c != "copy"]
-    return docs.join(mix.withColumnRenamed("copies", "_copies"), same).select(
-        *rest, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
+    return docs.join(mix.withColumnRenamed("copies", "_mix_copies"), same).select(
+        *rest, F.explode(F.sequence(F.lit(1), F.col("_mix_copies"))).alias("copy"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from catalogframes.session import ship_package
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]{16,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=.-]{16,}")
 _WORD = re.compile(r"\w+")
 #: Characters around a candidate in which its neighbours are looked for.
 NEAR = 80
