@@ -32,9 +32,10 @@ SCHEMA_DATE = SCHEMA + "Date"
 G_YEAR_MONTH = XSD + "gYearMonth"
 G_YEAR = XSD + "gYear"
 
-_DATETIME_RE = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+_DATETIME_RE = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})(?::(\d{2})(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
 _YMD_RE = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
 _YM_RE = r"^(\d{4})-(\d{2})$"
+_G_YM_RE = r"^(\d{4})-(\d{1,2})$"
 
 
 def _int(text: Column) -> Column:
@@ -56,7 +57,7 @@ def _valid(y, m, d, hh=None, mi=None, ss=None) -> Column:
     return F.call_function("try_make_timestamp_ntz", y, m, d, hh, mi, ss).isNotNull() & (ss < 60)
 
 
-_PARTS_RE = r"^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?(?:T(\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?$"
+_PARTS_RE = r"^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?(?:T(\d{2}):(\d{2})(?::(\d{2})(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?$"
 _ISO_RE = r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(\.\d+)?)?)?(Z|[+-]\d{2}:?\d{2})?$"
 
 
@@ -83,7 +84,7 @@ def with_date_bounds(df: DataFrame, value: str, datatype: str,
     text = (F.when(dt.isin(*DATETIME_TYPES), F.when(v.rlike(_DATETIME_RE), v))
             .when(dt == XSD_DATE, F.when(date_part.rlike(_YMD_RE) | date_part.rlike(_YM_RE), date_part))
             .when(dt == SCHEMA_DATE, F.when(v.rlike(_YMD_RE), v))
-            .when(dt == G_YEAR_MONTH, F.when(head7.rlike(_YM_RE), head7))
+            .when(dt == G_YEAR_MONTH, F.when(head7.rlike(_G_YM_RE), head7))
             .when(dt == G_YEAR, F.when(head4.rlike(r"^\d{4}$"), head4)))
     grain = (F.when(dt.isin(*DATETIME_TYPES), F.lit("t"))
              .when(dt.isin(XSD_DATE, SCHEMA_DATE), F.lit("d"))
@@ -95,7 +96,8 @@ def with_date_bounds(df: DataFrame, value: str, datatype: str,
     p = F.col(tmp_parts)
     y, m, d, hh, mi, ss = (p[k] for k in ("y", "m", "d", "hh", "mi", "ss"))
     valid = p.isNotNull() & _valid(y, m, d, hh, mi, ss)
-    off_text = F.when(p["off"] == "Z", F.lit("+00:00")).otherwise(p["off"])
+    off_text = F.when(p["off"] == "Z", F.lit("+00:00")).otherwise(
+        F.regexp_replace(p["off"], r"^(...)(\d\d)$", "$1:$2"))
     as_given = F.concat(_stamp(y, m, d, hh, mi, ss), _fraction(p["frac"]), off_text)
     g = F.col(tmp_grain)
     if start:

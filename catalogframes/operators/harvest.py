@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from catalogframes.functions.dates import with_date_bounds, with_instants_differ
 from catalogframes.functions.text import slug
-from catalogframes.namespaces import DCAT, DCT, RDF_TYPE
+from catalogframes.namespaces import DCAT, DCT, ORGANIZATION_BASE, RDF_TYPE
 from catalogframes.operators.graph import CORE_LANGS, DATASET, text_map_from_entries
+from catalogframes.operators.importer import import_catalog
 from catalogframes.operators.normalize import normalize_licenses, reconcile_rights
 from catalogframes.operators.vocab import Crosswalks, small_table
 from catalogframes.session import materialize
@@ -51,7 +52,7 @@ def source_configs(sources: DataFrame) -> DataFrame:
     excluded_dataset_identifiers, excluded_license.
     """
     text = F.col("config")
-    empty = text.isNull() | (F.trim(text) == "")
+    empty = text.isNull() | (text == "")
     doc = F.try_parse_json(text)
     is_object = F.schema_of_variant(doc).startswith("OBJECT")
     ids = F.try_variant_get(doc, "$.excluded_dataset_identifiers", "variant")
@@ -215,13 +216,13 @@ def url_name(title: Column, doc_id: Column, node: Column) -> Column:
 def assign_guids(checked: DataFrame) -> DataFrame:
     """Adds ``name`` (URL name), ``guid`` and ``rejected``.
 
-    The GUID is the first non-empty of: the (qualified) identifier, the node IRI, the source
+    The GUID is the first non-empty of: the identifier as written, the node IRI, the source
     URL + '/' + name, the name.  A failed owner check gives no GUID and ``rejected`` true.
     """
     name = url_name(F.col("title"), F.col("doc_id"), F.col("node"))
     iri = F.when(~F.col("node").startswith("_:"), F.col("node"))
     with_name = checked.withColumn("name", name)
-    guid = F.coalesce(F.nullif(F.col("identifier_out"), F.lit("")), iri,
+    guid = F.coalesce(F.nullif(F.col("identifier"), F.lit("")), iri,
                       F.when(F.col("source_url").isNotNull(), F.concat(F.col("source_url"), F.lit("/"), F.col("name"))),
                       F.col("name"))
     rejected = F.col("owner_error").isNotNull()
@@ -233,7 +234,7 @@ def winning_nodes(guids: DataFrame) -> DataFrame:
 
     Rejected nodes take their identifier as key.  Ties between runs go to the later fetch.
     """
-    keyed = guids.withColumn("key", F.coalesce("guid", "identifier_out", "identifier"))
+    keyed = guids.withColumn("key", F.coalesce("guid", "identifier"))
     w = Window.partitionBy("source_id", "key").orderBy(
         F.desc("page_no"), F.desc("node_ord"), F.desc("fetched_at"), F.desc("doc_id"))
     return keyed.where(F.col("key").isNotNull()).withColumn("_rank", F.row_number().over(w)) \
@@ -320,10 +321,11 @@ def detect_changes(pairs: DataFrame, in_resources: DataFrame, stored: DataFrame)
 def reuse_resource_ids(pairs: DataFrame, in_resources: DataFrame, stored: DataFrame) -> DataFrame:
     """The k-th incoming resource with a URL takes the id of the k-th stored resource with that URL.
 
+    Resources are counted within each incoming dataset, also when several update one package.
     Result: package_id, position, url, resource_id (NULL when no stored resource is left).
     """
     res = in_resources.join(pairs.select("doc_id", "node", "package_id"), ["doc_id", "node"])
-    w_in = Window.partitionBy("package_id", "url").orderBy("position")
+    w_in = Window.partitionBy("doc_id", "node", "url").orderBy("position")
     res = res.withColumn("k", F.row_number().over(w_in))
     sres = stored_resources(stored).join(pairs.select("package_id").distinct(), "package_id", "left_semi")
     w_st = Window.partitionBy("package_id", "s_url").orderBy("s_pos")
@@ -410,8 +412,9 @@ def harvest(inp: HarvestInputs) -> dict[str, DataFrame]:
     Returns DataFrames ``actions`` (source_id, guid, action, package_id, changed, run_id, doc_id,
     node, fetched_at), ``changes`` (run_id, object_id, user_id, activity_type, message, plus the
     source_id and fetched_at of the page that produced the event),
-    ``rejects`` (source_id, run_id, doc_id, identifier, reason, detail) and ``records`` (the
-    incoming record of every created or updated package).
+    ``rejects`` (source_id, run_id, doc_id, identifier, reason, detail), ``records`` (what
+    reconciliation knows of every created or updated package) and ``full_records`` (all fields
+    of every incoming dataset node).
     """
     inc = prepare_incoming(inp)
     winners = winning_nodes(inc.datasets)
@@ -454,4 +457,5 @@ def harvest(inp: HarvestInputs) -> dict[str, DataFrame]:
                                F.col("owner_error").alias("reason"), F.col("org_name").alias("detail")))
     records = acc.where(F.col("action").isin("created", "updated"))
     return {"actions": actions, "changes": events, "rejects": dataset_rejects, "records": records,
+            "full_records": import_catalog(inp.statements, inp.crosswalks, ORGANIZATION_BASE),
             "resources": res, "incoming": inc.datasets, "configs": inc.configs, "pages": inc.pages}

@@ -175,18 +175,13 @@ def log_change_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def assign_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unique URL names for created datasets; collisions with stored or other new names get a hash."""
+    from catalogframes.operators.catalog import unique_names
+
     out = harvest_outputs(spark, base_dir)
     created = (out["actions"].where(F.col("action") == "created")
                .join(out["incoming"].select("doc_id", "node", "name"), ["doc_id", "node"]))
-    stored_names = (R.parse_bodies(R.latest_package_revisions(table(spark, base_dir, "package_dumps")))
-                    .select(R.field("name").alias("name")).where(F.col("name").isNotNull()).distinct()
-                    .withColumn("_stored", F.lit(True)))
-    counts = created.groupBy("name").agg(F.count(F.lit(1)).alias("_n"))
-    c = created.join(counts, "name").join(stored_names, "name", "left")
-    collides = (F.col("_n") > 1) | F.col("_stored").isNotNull()
-    suffix = F.substring(F.sha2(F.concat_ws("|", "source_id", "guid"), 256), 1, 8)
-    final = F.when(collides, F.concat(F.substring("name", 1, 91), F.lit("-"), suffix)).otherwise(F.col("name"))
-    return c.select("source_id", "guid", F.col("name").alias("base_name"), final.alias("name"))
+    named = unique_names(created, R.stored_packages(table(spark, base_dir, "package_dumps"), active_only=False))
+    return named.select("source_id", "guid", F.col("name").alias("base_name"), F.col("unique_name").alias("name"))
 
 
 # ----------------------------------------------------------------------------- stored catalog

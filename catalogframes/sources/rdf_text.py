@@ -484,6 +484,9 @@ def parse_document(content: str | None, content_type: str | None):
     if parser is None:
         return [], ("parse error", f"unsupported content type {content_type!r}")
     try:
-        return parser(content), None
-    except (RDFSyntaxError, RecursionError) as err:
-        return [], ("parse error", str(err)[:500])
+        statements = parser(content)
+        if "\\" in content:  # an escape can stand for half a character, which no text can hold
+            "".join(str(part) for statement in statements for part in statement).encode()
+        return statements, None
+    except (RDFSyntaxError, RecursionError, ValueError, OverflowError) as err:
+        return [], ("parse error", str(err).encode("ascii", "backslashreplace").decode())

@@ -17,37 +17,25 @@ DT, D, SDT, SD, GYM, GY = (XSD + "dateTime", XSD + "date", SCHEMA + "DateTime",
 
 # (datatype, text, earliest instant, latest instant); None means the value is rejected.
 DATE_CASES = [
-    (SDT, "1990-01-01T00:00:00", "1990-01-01T00:00:00", "1990-01-01T00:00:00"),
-    (SD, "1993-12-03", "1993-12-03T00:00:00", "1993-12-03T23:59:59.999999"),
-    (DT, "1995-04-04T12:30:30", "1995-04-04T12:30:30", "1995-04-04T12:30:30"),
-    (D, "1997-12-03", "1997-12-03T00:00:00", "1997-12-03T23:59:59.999999"),
-    (GYM, "1999-06", "1999-06-01T00:00:00", "1999-06-30T23:59:59.999999"),
-    (GY, "2001", "2001-01-01T00:00:00", "2001-12-31T23:59:59.999999"),
-    (D, "2006-11-21T01:02:03", "2006-11-21T00:00:00", "2006-11-21T23:59:59.999999"),
-    (D, "2007-11T01:02:03", "2007-11-01T00:00:00", "2007-11-01T23:59:59.999999"),
-    (GY, "2008-04-02", "2008-01-01T00:00:00", "2008-12-31T23:59:59.999999"),
-    (GYM, "2014-04-06T00:00:00", "2014-04-01T00:00:00", "2014-04-30T23:59:59.999999"),
-    (GYM, "2015-12", "2015-12-01T00:00:00", "2015-12-31T23:59:59.999999"),
-    (DT, "2020-02-29T10:00:00Z", "2020-02-29T10:00:00+00:00", "2020-02-29T10:00:00+00:00"),
-    (DT, "2020-03-01T10:00:00.250+01:00", "2020-03-01T10:00:00.250000+01:00", "2020-03-01T10:00:00.250000+01:00"),
-    (DT, "2020-03-01T10:00:00.000", "2020-03-01T10:00:00", "2020-03-01T10:00:00"),
-    (SDT, "1990-01-01", None, None),
-    (SD, "1992-01-04T12:20:00", None, None),
-    (DT, "1994-01-01 00:00:00", None, None),
-    (DT, "1996-03", None, None),
-    (D, "1998", None, None),
-    (GYM, "2000-4", None, None),
-    (GYM, "2004-4-1", None, None),
-    (DT, "2008-01-01T00:00:75", None, None),
-    (DT, "2008-01-01T00:00:60", None, None),
-    (DT, "2009-01-35T00:00:00", None, None),
-    (D, "2010-01-35", None, None),
-    (D, "2011-02-29", None, None),
-    (GYM, "2012-15", None, None),
-    (GY, "-2015", None, None),
-    (GY, "16", None, None),
-    (None, "2016-01-01", None, None),
-    (XSD + "string", "2016-01-01", None, None),
+    (DT, "2031-07-09T16:45:10", "2031-07-09T16:45:10", "2031-07-09T16:45:10"),
+    (SDT, "2031-07-09T16:45", "2031-07-09T16:45:00", "2031-07-09T16:45:00"),
+    (DT, "2031-07-09T16:45:10Z", "2031-07-09T16:45:10+00:00", "2031-07-09T16:45:10+00:00"),
+    (DT, "2031-07-09T16:45:10.5-0330", "2031-07-09T16:45:10.500000-03:30", "2031-07-09T16:45:10.500000-03:30"),
+    (DT, "2031-07-09T16:45+02:00", "2031-07-09T16:45:00+02:00", "2031-07-09T16:45:00+02:00"),
+    (DT, "2031-07-09T16:45:10.000", "2031-07-09T16:45:10", "2031-07-09T16:45:10"),
+    (D, "2032-2-8", "2032-02-08T00:00:00", "2032-02-08T23:59:59.999999"),
+    (D, "2032-02-29T23:10:00", "2032-02-29T00:00:00", "2032-02-29T23:59:59.999999"),
+    (D, "2032-09", "2032-09-01T00:00:00", "2032-09-01T23:59:59.999999"),
+    (SD, "2032-10-31", "2032-10-31T00:00:00", "2032-10-31T23:59:59.999999"),
+    (GYM, "2033-2", "2033-02-01T00:00:00", "2033-02-28T23:59:59.999999"),
+    (GYM, "2032-02-17", "2032-02-01T00:00:00", "2032-02-29T23:59:59.999999"),
+    (GYM, "2033-12", "2033-12-01T00:00:00", "2033-12-31T23:59:59.999999"),
+    (GY, "2034-08-01", "2034-01-01T00:00:00", "2034-12-31T23:59:59.999999"),
+    *[(kind, text, None, None) for kind, text in [
+        (SDT, "2031-07-09"), (DT, "2031-07-09 16:45:10"), (DT, "2031-07"), (DT, "2031-07-09T16:45:60"), (DT, "2031-07-09T16:45:75"),
+        (DT, "2031-07-41T16:45:10"), (D, "2031"), (D, "2031-9"), (D, "2031-04-31"), (D, "2033-02-29"), (SD, "2032-10-31T08:00:00"),
+        (SD, "2032-10"), (GYM, "2033-13"), (GYM, "2033-4-12"), (GY, "77"), (GY, "-2034"), (None, "2031-07-09"),
+        (XSD + "string", "2031-07-09")]],
 ]
 
 
