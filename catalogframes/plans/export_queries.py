@@ -98,11 +98,11 @@ def emit_schemaorg_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def export_dcat_graph(spark: SparkSession, base_dir: str) -> DataFrame:
-    return X.export_dcat(_records(spark, base_dir), crosswalks(spark, base_dir), CATALOG_URI)
+    return X.export_dcat(_records(spark, base_dir, active_only=False), crosswalks(spark, base_dir), CATALOG_URI)
 
 
 def export_schemaorg_graph(spark: SparkSession, base_dir: str) -> DataFrame:
-    return X.export_schemaorg(_records(spark, base_dir), table(spark, base_dir, "organizations"),
+    return X.export_schemaorg(_records(spark, base_dir, active_only=False), table(spark, base_dir, "organizations"),
                               crosswalks(spark, base_dir), SITE_URL)
 
 
