@@ -33,10 +33,3 @@ ORGANIZATION_BASE = "https://opendata.swiss/organization/"
 LEGACY_COMPLETELY_IRREGULAR = "http://purl.org/cld/freq/completelyIrregular"
 
 RDF_TYPE = RDF + "type"
-
-# Prefixes bound when serializing; also the prefixes of the Turtle vocabularies.
-PREFIXES = {
-    "rdf": RDF, "rdfs": RDFS, "xsd": XSD, "dcat": DCAT, "dct": DCT, "foaf": FOAF,
-    "vcard": VCARD, "schema": SCHEMA, "hydra": HYDRA, "owl": OWL, "adms": ADMS,
-    "skos": SKOS, "skosxl": SKOSXL,
-}

@@ -36,7 +36,7 @@ def _node_attr(name: str, value: Column) -> Column:
 
 
 def property_element(p: Column, o: Column, o_kind: Column, lang: Column, datatype: Column) -> Column:
-    """The property element of one statement (NULL when the predicate has no XML local name)."""
+    """The property element of one statement (an error when the predicate ends in no XML name)."""
     local = F.regexp_extract(p, _LOCAL_NAME, 1)
     ns = F.substring(p, F.lit(1), F.length(p) - F.length(local))
     open_tag = F.concat(F.lit("<ns0:"), local, F.lit(' xmlns:ns0="'), xml_escape(ns), F.lit('"'))
@@ -47,7 +47,7 @@ def property_element(p: Column, o: Column, o_kind: Column, lang: Column, datatyp
     element = (F.when(o_kind == "literal", F.concat(open_tag, literal_attrs, F.lit(">"), xml_escape(o),
                                                    F.lit("</ns0:"), local, F.lit(">")))
                .otherwise(F.concat(open_tag, _node_attr("resource", o), F.lit("/>"))))
-    return F.when(local != "", element)
+    return F.when(local != "", element).otherwise(F.raise_error(F.concat(F.lit("RDF/XML cannot write the predicate "), p)))
 
 
 def rdfxml_documents(statements: DataFrame, key: str) -> DataFrame:
