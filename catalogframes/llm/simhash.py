@@ -27,8 +27,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogframes.llm.components import connected_components
 from catalogframes.llm.text import map_batches
+from catalogframes.operators.components import connected_components
 from catalogframes.session import materialize, ship_package
 
 #: Fingerprints that a shard holds, until there are ``MAX_SHARDS``.

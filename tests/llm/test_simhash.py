@@ -3,8 +3,8 @@ import random
 import numpy as np
 import xxhash
 
-from catalogframes.llm.components import connected_components
 from catalogframes.llm.simhash import drop_near_duplicates, near_duplicates, near_links
+from catalogframes.operators.components import connected_components
 
 LOWER = {c: c + 32 for c in range(65, 91)}
 
