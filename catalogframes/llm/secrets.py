@@ -117,7 +117,10 @@ def train(findings: DataFrame, max_rows: int = 4000, trees: int = 40, depth: int
     some = findings.where("candidate <> '' AND is_secret IS NOT NULL").select(
         *[F.coalesce(F.substring(c, 1, 4 * NEAR), F.lit("")).alias(c) for c in ("path", "before", "candidate", "after")],
         F.col("is_secret").cast("int").alias("label"))
-    rows = some.orderBy(F.xxhash64(F.lit(seed), "candidate", "before"), "label", "path", "after").limit(max_rows).collect()
+    # Only about twice as many as are taken get sorted, however many there are.
+    mark, few = F.xxhash64(F.lit(seed), "candidate", "before"), min(1.0, (2 * max_rows + 100) / max(1, some.count()))
+    few = some.where(F.shiftrightunsigned(mark, 33) <= int(few * (1 << 31)))
+    rows = few.orderBy(F.shiftrightunsigned(mark, 33), mark, "label", "path", "after").limit(max_rows).collect()
     return SecretForest([tuple(r)[:4] for r in rows], np.array([r.label for r in rows]), trees, depth, seed)
 
 
