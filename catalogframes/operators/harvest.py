@@ -406,15 +406,15 @@ def new_package_id(source_id: Column, guid: Column) -> Column:
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
-def harvest(inp: HarvestInputs) -> dict[str, DataFrame]:
+def harvest(inp: HarvestInputs) -> dict:
     """Reconcile every harvestable dataset node with the stored catalog.
 
     Returns DataFrames ``actions`` (source_id, guid, action, package_id, changed, run_id, doc_id,
     node, fetched_at), ``changes`` (run_id, object_id, user_id, activity_type, message, plus the
     source_id and fetched_at of the page that produced the event),
     ``rejects`` (source_id, run_id, doc_id, identifier, reason, detail), ``records`` (what
-    reconciliation knows of every created or updated package) and ``full_records`` (all fields
-    of every incoming dataset node).
+    reconciliation knows of every created or updated package) and ``full_records``, a function
+    that imports all fields of every incoming dataset node, for those who need them.
     """
     inc = prepare_incoming(inp)
     winners = winning_nodes(inc.datasets)
@@ -457,5 +457,5 @@ def harvest(inp: HarvestInputs) -> dict[str, DataFrame]:
                                F.col("owner_error").alias("reason"), F.col("org_name").alias("detail")))
     records = acc.where(F.col("action").isin("created", "updated"))
     return {"actions": actions, "changes": events, "rejects": dataset_rejects, "records": records,
-            "full_records": import_catalog(inp.statements, inp.crosswalks, ORGANIZATION_BASE),
+            "full_records": lambda: import_catalog(inp.statements, inp.crosswalks, ORGANIZATION_BASE),
             "resources": res, "incoming": inc.datasets, "configs": inc.configs, "pages": inc.pages}
