@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from catalogframes.functions.text import clean_url
 from catalogframes.namespaces import (
-    ADMS, DCAT, DCT, EU_THEME, FOAF, LEGACY_COMPLETELY_IRREGULAR, OWL, RDF_TYPE, RDFS, SCHEMA, VCARD, XSD,
+    ADMS, DCAT, DCT, EU_AUTHORITY, EU_THEME, FOAF, LEGACY_COMPLETELY_IRREGULAR, OWL, RDF_TYPE, RDFS, SCHEMA, VCARD, XSD,
 )
-from catalogframes.operators.records import field, latest_package_revisions, parse_bodies, text_map
+from catalogframes.operators.records import field, latest_package_revisions, object_of, parse_bodies, text_map
 from catalogframes.operators.vocab import Crosswalks
 
 STATEMENT_FIELDS = ["s", "p", "o", "o_kind", "lang", "datatype"]
@@ -32,6 +32,20 @@ _RESOURCE_FIELDS = ("id", "package_id", "url", "download_url", "modified", "issu
                     "rights", "media_type", "uri", "coverage", "identifier", "spatial", "status",
                     "temporal_resolution")
 
+# Single texts read from a package's top level or its extras; later names of an entry stand in for its first.
+_TEXT_FIELDS = (
+    ("version", "dcat_version"), ("version_notes",), ("access_rights",), ("dcat_type",), ("provenance",), ("spatial",),
+    ("author", "contact_name", "maintainer"), ("publisher_uri",), ("publisher_url",), ("publisher_name",),
+    ("publisher_email", "contact_email", "maintainer_email", "author_email"),
+    ("contact_name", "maintainer", "author"),
+)
+
+# List fields of a package that give one literal per entry.
+_LIST_LITERALS = {
+    "alternate_identifier": ADMS + "identifier", "has_version": DCT + "hasVersion",
+    "is_version_of": DCT + "isVersionOf", "source": DCT + "source", "sample": ADMS + "sample",
+}
+
 
 # ----------------------------------------------------------------------------- statements
 
@@ -145,6 +159,35 @@ def _extra(name: str) -> Column:
     return F.get(F.transform(F.filter(F.col("extras"), lambda e: e["key"] == name), lambda e: e["value"]), 0)
 
 
+def _or_extra(name: str) -> Column:
+    """A string column of the record, else the extra of that name; '' counts as missing."""
+    return F.coalesce(F.nullif(F.col(name), F.lit("")), F.nullif(_extra(name), F.lit("")))
+
+
+def _list_or_extra(name: str) -> Column:
+    """A top-level list of strings, else the extra of that name; either may be JSON text of a list.
+
+    Text that is not a JSON list counts as a list of one.
+    """
+    def of_text(text: Column) -> Column:
+        return F.coalesce(F.try_variant_get(F.try_parse_json(text), "$", "array<string>"),
+                          F.when(text != "", F.array(text)))
+
+    lists = [field(name, type_="array<string>"), of_text(field(name)), of_text(_extra(name))]
+    return F.coalesce(*[F.when(F.size(values) > 0, values) for values in lists])
+
+
+def _text_or_extra(name: str) -> Column:
+    """A language map of the record, else the extra of that name as JSON text of a map or plain text."""
+    text = F.nullif(_extra(name), F.lit(""))
+    return F.coalesce(F.when(_has_text(F.col(name)), F.col(name)), F.from_json(text, "map<string,string>"),
+                      F.when(text.isNotNull(), F.create_map(F.lit("und"), text)))
+
+
+def _has_text(texts: Column) -> Column:
+    return F.coalesce(F.exists(F.map_values(texts), lambda v: v.isNotNull() & (v != "")), F.lit(False))
+
+
 def _top_or_extra(name: str, *fallbacks: str) -> Column:
     """A top-level string field, else the extra of that name, else the fallbacks in order."""
     cols = []
@@ -180,32 +223,43 @@ def export_records(dumps: DataFrame, site_url: str, test_urls: Iterable[str],
     extras = F.coalesce(field("extras", type_="array<struct<key string, value string>>"),
                         F.array().cast("array<struct<key:string,value:string>>"))
     base = latest.select("package_id", "revision_at", "source_id", "doc", extras.alias("extras"))
-    pub = F.try_variant_get(F.col("doc"), "$.publisher", "variant")
-    pub_obj = F.when(F.schema_of_variant(pub).startswith("OBJECT"), pub).otherwise(
-        F.try_parse_json(F.try_variant_get(pub, "$", "string")))
+    publisher = object_of(F.try_variant_get(F.col("doc"), "$.publisher", "variant"))
+    publisher_name = F.try_variant_get(publisher, "$.name", "variant")
+    organization = F.try_variant_get(F.col("doc"), "$.organization", "variant")
     resources = F.coalesce(F.transform(field("resources", type_="array<variant>"), _resource_struct),
                            F.array())
+    see_alsos = F.transform(field("see_alsos", type_="array<variant>"),
+                            lambda e: F.try_variant_get(e, "$.dataset_identifier", "string"))
+    relations = F.transform(field("relations", type_="array<struct<url string, label variant>>"),
+                            lambda r: F.struct(r["url"].alias("url"), text_map(r["label"]).alias("label")))
     out = base.select(
-        "package_id", "revision_at", "source_id", "extras", "doc",
-        field("id").alias("id"), field("uri").alias("body_uri"), field("name").alias("name"), field("identifier").alias("identifier"),
+        "package_id", "revision_at", "source_id", "extras",
+        field("id").alias("id"), field("uri").alias("body_uri"), field("name").alias("name"),
+        field("identifier").alias("identifier"),
         field("owner_org").alias("owner_org"), field("state").alias("state"), field("url").alias("url"),
         field("issued").alias("issued"), field("modified").alias("modified"),
         text_map(F.try_variant_get(F.col("doc"), "$.title", "variant")).alias("title"),
         text_map(F.try_variant_get(F.col("doc"), "$.description", "variant")).alias("description"),
         field("keywords", type_="map<string,array<string>>").alias("keywords"),
-        F.try_variant_get(pub_obj, "$.url", "string").alias("publisher_url"),
-        text_map(F.try_variant_get(pub_obj, "$.name", "variant")).alias("publisher_name"),
-        F.schema_of_variant(F.try_variant_get(pub_obj, "$.name", "variant")).startswith("OBJECT")
-        .alias("publisher_multilingual"),
+        F.nullif(F.try_variant_get(publisher, "$.url", "string"), F.lit("")).alias("publisher_url"),
+        text_map(publisher_name).alias("publisher_name"),
+        F.schema_of_variant(publisher_name).startswith("OBJECT").alias("publisher_multilingual"),
+        F.schema_of_variant(organization).rlike("^OBJECT<.+>$").alias("has_organization"),
+        text_map(F.try_variant_get(organization, "$.title", "variant")).alias("organization_title"),
+        F.try_variant_get(organization, "$.url", "string").alias("organization_url"),
         field("contact_points", type_="array<struct<name string, email string>>").alias("contact_points"),
         F.transform(field("groups", type_="array<struct<name string>>"), lambda g: g["name"]).alias("groups"),
         field("language", type_="array<string>").alias("language"),
-        _top_or_extra("frequency").alias("frequency"),
+        _top_or_extra("frequency", "accrual_periodicity").alias("frequency"),
         field("temporals", type_="array<struct<start_date string, end_date string>>").alias("temporals"),
-        field("relations", type_="array<struct<url string, label variant>>").alias("relations"),
-        field("see_alsos", type_="array<string>").alias("see_alsos"),
+        relations.alias("relations"),
+        field("qualified_relations", type_="array<struct<relation string, had_role string>>")
+        .alias("qualified_relations"),
+        see_alsos.alias("see_alsos"),
         field("documentation", type_="array<string>").alias("documentation"),
         field("conforms_to", type_="array<string>").alias("conforms_to"),
+        F.struct(*[_top_or_extra(*names).alias(names[0]) for names in _TEXT_FIELDS]).alias("texts"),
+        F.struct(*[_list_or_extra(name).alias(name) for name in ("theme", *_LIST_LITERALS)]).alias("lists"),
         resources.alias("resources"),
     )
     if active_only:
@@ -231,7 +285,7 @@ def _xsd_datetime(s: Column, p: str, value: Column) -> Column:
 
 
 def _iri_list(s: Column, p: str, values: Column) -> Column:
-    return F.transform(F.coalesce(values, F.array().cast("array<string>")), lambda v: iri(s, p, clean_url(v)))
+    return F.transform(F.coalesce(values, F.array().cast("array<string>")), lambda v: iri(s, p, v))
 
 
 def _literal_list(s: Column, p: str, values: Column) -> Column:
@@ -245,12 +299,12 @@ def dcat_dataset_arrays() -> list[Column]:
     literals = as_array(
         iri(s, RDF_TYPE, F.lit(DCAT + "Dataset")),
         stmt(s, DCT + "identifier", ident),
-        stmt(s, OWL + "versionInfo", _top_or_extra("version", "dcat_version")),
-        stmt(s, ADMS + "versionNotes", _top_or_extra("version_notes")),
-        stmt(s, DCT + "accessRights", _top_or_extra("access_rights")),
-        stmt(s, DCT + "type", _top_or_extra("dcat_type")),
-        stmt(s, DCT + "provenance", _top_or_extra("provenance")),
-        stmt(s, DCT + "spatial", _top_or_extra("spatial")),
+        stmt(s, OWL + "versionInfo", F.col("texts.version")),
+        stmt(s, ADMS + "versionNotes", F.col("texts.version_notes")),
+        stmt(s, DCT + "accessRights", F.col("texts.access_rights")),
+        stmt(s, DCT + "type", F.col("texts.dcat_type")),
+        stmt(s, DCT + "provenance", F.col("texts.provenance")),
+        stmt(s, DCT + "spatial", F.col("texts.spatial")),
         iri(s, DCAT + "landingPage", clean_url(F.col("url"))),
         _xsd_datetime(s, DCT + "issued", F.col("issued")),
         _xsd_datetime(s, DCT + "modified", F.col("modified")),
@@ -277,18 +331,60 @@ def dcat_dataset_arrays() -> list[Column]:
                      _xsd_datetime(bnode(s, "temporal", i), DCAT + "startDate", t["start_date"]),
                      _xsd_datetime(bnode(s, "temporal", i), DCAT + "endDate", t["end_date"])))
         .otherwise(F.array().cast(a_type()))))
-    relations = F.transform(F.coalesce(F.col("relations"), F.array().cast("array<struct<url:string,label:variant>>")),
-                            lambda r: iri(s, DCT + "relation", clean_url(r["url"])))
-    pages = F.flatten(F.transform(F.coalesce(F.col("documentation"), F.array().cast("array<string>")),
-                                  lambda d: as_array(iri(s, FOAF + "page", clean_url(d)),
-                                                     iri(clean_url(d), RDF_TYPE, F.lit(FOAF + "Document")))))
-    return [literals, themes, contacts, periods, relations, pages,
+    return [literals, themes, contacts, periods, *dcat_list_arrays(), *_relation_arrays(s),
             multilingual(s, DCT + "title", F.col("title")),
             multilingual(s, DCT + "description", F.col("description")),
             keyword_statements(s, DCAT + "keyword", F.col("keywords")),
+            _publisher_arrays(s)]
+
+
+def dcat_list_arrays() -> list[Column]:
+    """Statement arrays of a package's list fields, with every entry as it is written."""
+    s = F.col("uri")
+    return [_iri_list(s, DCAT + "theme", F.col("lists.theme")),
+            *[_literal_list(s, p, F.col(f"lists.{name}")) for name, p in _LIST_LITERALS.items()],
             _literal_list(s, RDFS + "seeAlso", F.col("see_alsos")),
             _iri_list(s, DCT + "conformsTo", F.col("conforms_to")),
-            _publisher_arrays(s)]
+            *_page_arrays(s, F.col("documentation"))]
+
+
+def _page_arrays(s: Column, pages: Column) -> list[Column]:
+    """foaf:page links and the type of each page."""
+    return [_iri_list(s, FOAF + "page", pages),
+            F.transform(pages, lambda page: F.when(page != "", iri(page, RDF_TYPE, F.lit(FOAF + "Document"))))]
+
+
+def relation_entries() -> Column:
+    """The relations a package states: ``array<struct<kind, position, relation, had_role, label>>``.
+
+    Relations keep their labels and need a valid URL; qualified relations keep their role and
+    their target as it is written.
+    """
+    no_text = F.lit(None).cast("string")
+    plain = F.transform("relations", lambda r, i: F.struct(
+        F.lit("relation").alias("kind"), i.alias("position"), clean_url(r["url"]).alias("relation"),
+        no_text.alias("had_role"),
+        F.map_filter(F.coalesce(r["label"], F.create_map().cast("map<string,string>")),
+                     lambda _, text: text.isNotNull() & (text != "")).alias("label")))
+    qualified = F.transform("qualified_relations", lambda r, i: F.struct(
+        F.lit("qualified").alias("kind"), i.alias("position"), F.nullif(r["relation"], F.lit("")).alias("relation"),
+        F.nullif(r["had_role"], F.lit("")).alias("had_role"), F.lit(None).cast("map<string,string>").alias("label")))
+    none = F.array().cast("array<struct<kind:string,position:int,relation:string,had_role:string,label:map<string,string>>>")
+    return F.filter(F.concat(F.coalesce(plain, none), F.coalesce(qualified, none)), lambda r: r["relation"].isNotNull())
+
+
+def _relation_arrays(s: Column) -> list[Column]:
+    entries = relation_entries()
+    plain = F.filter(entries, lambda r: r["kind"] == "relation")
+
+    def relationship(r: Column) -> Column:
+        node = bnode(s, "qualified", r["position"])
+        return as_array(link(s, DCAT + "qualifiedRelation", node), iri(node, RDF_TYPE, F.lit(DCAT + "Relationship")),
+                        iri(node, DCT + "relation", r["relation"]), iri(node, DCAT + "hadRole", r["had_role"]))
+
+    return [F.transform(plain, lambda r: iri(s, DCT + "relation", r["relation"])),
+            F.flatten(F.transform(plain, lambda r: multilingual(r["relation"], RDFS + "label", r["label"]))),
+            F.flatten(F.transform(F.filter(entries, lambda r: r["kind"] == "qualified"), relationship))]
 
 
 def _publisher_arrays(s: Column) -> Column:
@@ -310,17 +406,26 @@ def _publisher_arrays(s: Column) -> Column:
 # ----------------------------------------------------------------------------- DCAT: resources
 
 
+def _byte_size(r: Column) -> Column:
+    """A resource's size as written, unless it is 0."""
+    return F.when(F.coalesce(r["byte_size"].try_cast("double") != 0, F.lit(True)), F.nullif(r["byte_size"], F.lit("")))
+
+
+def _shown_title(r: Column) -> Column:
+    return F.when(_has_text(r["display_name"]), r["display_name"]).otherwise(r["title"])
+
+
 def dcat_resource_arrays() -> list[Column]:
     """Statement arrays of one resource row (``resource_rows``), without vocabulary lookups."""
     r = F.col("r")
     s = r["canonical_uri"]
     ds = F.col("dataset_uri")
-    size = F.when(r["byte_size"].rlike(r"^[+-]?\d+$") & (r["byte_size"].try_cast("long") != 0),
-                  r["byte_size"].try_cast("long").cast("string"))
     access = clean_url(r["url"])
     download = clean_url(r["download_url"])
     # accessURL: the URL when valid; the download URL only when the URL is empty.
     access_out = F.when(access.isNotNull(), access).when(F.coalesce(r["url"], F.lit("")) == "", download)
+    size = _byte_size(r)
+    whole = size.rlike(r"^[+-]?\d+$")
     basics = as_array(
         link(ds, DCAT + "distribution", s),
         iri(s, RDF_TYPE, F.lit(DCAT + "Distribution")),
@@ -329,24 +434,31 @@ def dcat_resource_arrays() -> list[Column]:
         stmt(s, DCT + "identifier", r["identifier"]),
         stmt(s, DCT + "spatial", r["spatial"]),
         stmt(s, DCAT + "temporalResolution", r["temporal_resolution"], "literal", None, XSD + "duration"),
-        stmt(s, DCAT + "byteSize", size, "literal", None, XSD + "decimal"),
+        stmt(s, DCAT + "byteSize", F.when(whole, size), "literal", None, XSD + "integer"),
+        stmt(s, DCAT + "byteSize", F.when(~whole, size)),
         _xsd_datetime(s, DCT + "issued", r["issued"]),
         _xsd_datetime(s, DCT + "modified", r["modified"]),
         iri(s, DCAT + "downloadURL", download),
         iri(s, DCAT + "accessURL", access_out),
     )
-    title = F.when(F.size(F.coalesce(r["display_name"], F.create_map().cast("map<string,string>"))) > 0,
-                   r["display_name"]).otherwise(r["title"])
     return [basics,
-            multilingual(s, DCT + "title", title),
+            multilingual(s, DCT + "title", _shown_title(r)),
             multilingual(s, DCT + "description", r["description"]),
-            _iri_list(s, FOAF + "page", r["documentation"]),
+            *_page_arrays(s, r["documentation"]),
             _iri_list(s, DCAT + "accessService", r["access_services"])]
 
 
 # ----------------------------------------------------------------------------- vocabulary lookups
 
 
+def schemaorg_language_statements(res: DataFrame, cw: Crosswalks) -> DataFrame:
+    """dct:language of resources: EU authority URIs as written, known codes as their EU URI."""
+    codes = res.select(F.col("r.canonical_uri").alias("s"), F.explode("r.language").alias("code"))
+    known = codes.join(cw.language_uri_by_code(), "code", "left")
+    uri = F.when(F.contains("code", F.lit(EU_AUTHORITY.rstrip("/"))), F.col("code")).otherwise(F.col("uri"))
+    return statements(known, [as_array(iri(F.col("s"), DCT + "language", uri))])
+
+
 def language_statements(records: DataFrame, res: DataFrame, cw: Crosswalks, keep: Iterable[str] = ()) -> DataFrame:
     """dct:language with the EU URI of each known code, for packages and resources."""
     keep = list(keep)
@@ -463,21 +575,32 @@ def schemaorg_coverage(temporals: Column) -> Column:
             .when(end != "", F.substring(end, 1, 10)))
 
 
-def schemaorg_dataset_arrays(site_url: str) -> list[Column]:
+def schemaorg_field_arrays() -> list[Column]:
+    """Statement arrays of a package's own schema.org fields, with dates and texts as written."""
     s = F.col("uri")
-    ident = F.coalesce(F.nullif(F.col("identifier"), F.lit("")), F.col("id"))
-    first_contact = F.get(F.col("contact_points"), 0)
-    author = F.coalesce(_top_or_extra("author", "contact_name", "maintainer"), F.nullif(first_contact["name"], F.lit("")))
+    keywords = F.coalesce(F.when(F.exists(F.map_values("keywords"), lambda words: F.size(words) > 0), F.col("keywords")),
+                          F.from_json(_extra("keywords"), "map<string,array<string>>"))
+    language = F.coalesce(F.when(F.size("language") > 0, F.col("language")),
+                          F.from_json(_extra("language"), "array<string>"))
     basics = as_array(
         iri(s, RDF_TYPE, F.lit(SCHEMA + "Dataset")),
-        stmt(s, SCHEMA + "identifier", ident),
-        stmt(s, SCHEMA + "version", _top_or_extra("version", "dcat_version")),
-        stmt(s, SCHEMA + "datePublished", F.col("issued")),
-        stmt(s, SCHEMA + "dateModified", F.col("modified")),
-        stmt(s, SCHEMA + "author", author),
-        stmt(s, SCHEMA + "sameAs", F.col("url")),
-        stmt(s, SCHEMA + "temporalCoverage", schemaorg_coverage(F.col("temporals"))),
+        stmt(s, SCHEMA + "identifier", _or_extra("identifier")),
+        stmt(s, SCHEMA + "version", F.col("texts.version")),
+        stmt(s, SCHEMA + "datePublished", _or_extra("issued")),
+        stmt(s, SCHEMA + "dateModified", _or_extra("modified")),
+        stmt(s, SCHEMA + "author", F.col("texts.author")),
+        stmt(s, SCHEMA + "sameAs", _or_extra("url")),
     )
+    return [basics,
+            multilingual(s, SCHEMA + "name", _text_or_extra("title")),
+            multilingual(s, SCHEMA + "description", _text_or_extra("description")),
+            keyword_statements(s, SCHEMA + "keywords", keywords),
+            _literal_list(s, SCHEMA + "inLanguage", language)]
+
+
+def schemaorg_dataset_arrays(site_url: str) -> list[Column]:
+    s = F.col("uri")
+    coverage = as_array(stmt(s, SCHEMA + "temporalCoverage", schemaorg_coverage(F.col("temporals"))))
     contacts = F.flatten(F.transform(
         F.coalesce(F.col("contact_points"), F.array().cast("array<struct<name:string,email:string>>")),
         lambda c, i: F.when(
@@ -487,41 +610,45 @@ def schemaorg_dataset_arrays(site_url: str) -> list[Column]:
                      stmt(bnode(s, "contact", i), VCARD + "fn", c["name"]),
                      iri(bnode(s, "contact", i), VCARD + "hasEmail", F.concat(F.lit("mailto:"), c["email"]))))
         .otherwise(F.array().cast(a_type()))))
-    return [basics, contacts,
-            multilingual(s, SCHEMA + "name", F.col("title")),
-            multilingual(s, SCHEMA + "description", F.col("description")),
-            keyword_statements(s, SCHEMA + "keywords", F.col("keywords")),
-            _schemaorg_publisher(s, site_url)]
+    return [*schemaorg_field_arrays(), coverage, contacts, _schemaorg_publisher(s, site_url)]
 
 
-def _schemaorg_publisher(s: Column, site_url: str) -> Column:
-    """schema:publisher and schema:sourceOrganization with a 'customer service' contact.
+def schemaorg_publisher(site_url: str) -> Column:
+    """The publisher of a package for schema.org: ``struct<url, name, contact_url, contact_email, contact_name>``.
 
-    Needs a publisher URL, a publisher name or an owning organization.  The name falls back
-    to the organization's title, one literal per language.
+    NULL when the package names neither a publisher nor an organization.  The name falls back
+    to the organization's title; the contact's page to the organization's page, then the site.
     """
-    has_name = F.exists(F.map_values(F.coalesce(F.col("publisher_name"), F.create_map().cast("map<string,string>"))),
-                        lambda v: F.coalesce(v, F.lit("")) != "")
-    wanted = (F.coalesce(F.col("publisher_url"), F.lit("")) != "") | has_name | F.col("org_title").isNotNull()
-    node = F.coalesce(clean_url(F.col("publisher_url")), bnode(s, "schema-publisher"))
-    names = F.when(has_name, multilingual(node, SCHEMA + "name", F.col("publisher_name"))) \
-        .otherwise(multilingual(node, SCHEMA + "name", F.col("org_title")))
-    cp = bnode(s, "schema-publisher-contact")
-    url = F.coalesce(F.nullif(F.col("publisher_url"), F.lit("")), F.nullif(F.col("org_url"), F.lit("")), F.lit(site_url))
-    email = F.coalesce(_top_or_extra("contact_email", "maintainer_email", "author_email"),
-                       F.nullif(F.get(F.col("contact_points"), 0)["email"], F.lit("")))
-    contact_name = F.coalesce(_top_or_extra("contact_name", "maintainer", "author"),
-                              F.nullif(F.get(F.col("contact_points"), 0)["name"], F.lit("")))
+    no_text = F.create_map().cast("map<string,string>")
+    named = F.coalesce((F.size("publisher_name") > 0) & (F.try_element_at("publisher_name", F.lit("und")).isNull()
+                       | (F.try_element_at("publisher_name", F.lit("und")) != "")), F.lit(False))
+    in_organization = F.coalesce(F.col("has_organization"), F.lit(False))
+    name = F.when(named, F.col("publisher_name")).when(in_organization, F.col("organization_title"))
+    page = F.coalesce("texts.publisher_url", F.when(
+        in_organization, F.coalesce(F.nullif("organization_url", F.lit("")), F.lit(site_url))))
+    wanted = in_organization | F.col("texts.publisher_uri").isNotNull() | F.col("texts.publisher_name").isNotNull()
+    return F.when(wanted, F.struct(
+        F.col("publisher_url").alias("url"),
+        F.map_filter(F.coalesce(name, no_text), lambda _, text: text.isNotNull() & (text != "")).alias("name"),
+        page.alias("contact_url"), F.col("texts.publisher_email").alias("contact_email"),
+        F.coalesce("texts.publisher_name", "texts.contact_name").alias("contact_name")))
+
+
+def _schemaorg_publisher(s: Column, site_url: str) -> Column:
+    """schema:publisher and schema:sourceOrganization with a 'customer service' contact."""
+    p = schemaorg_publisher(site_url)
+    node = F.coalesce(clean_url(p["url"]), bnode(s, "schema-publisher"))
+    contact = bnode(s, "schema-publisher-contact")
     stmts = F.concat(as_array(
         iri(node, RDF_TYPE, F.lit(SCHEMA + "Organization")),
         link(s, SCHEMA + "publisher", node),
         link(s, SCHEMA + "sourceOrganization", node),
-        link(node, SCHEMA + "contactPoint", cp),
-        stmt(cp, SCHEMA + "contactType", F.lit("customer service")),
-        stmt(cp, SCHEMA + "url", url),
-        stmt(cp, SCHEMA + "email", email),
-        stmt(cp, SCHEMA + "name", contact_name)), names)
-    return F.when(wanted, stmts).otherwise(F.array().cast(a_type()))
+        link(node, SCHEMA + "contactPoint", contact),
+        stmt(contact, SCHEMA + "contactType", F.lit("customer service")),
+        stmt(contact, SCHEMA + "url", p["contact_url"]),
+        stmt(contact, SCHEMA + "email", p["contact_email"]),
+        stmt(contact, SCHEMA + "name", p["contact_name"])), multilingual(node, SCHEMA + "name", p["name"]))
+    return F.when(p.isNotNull(), stmts)
 
 
 def schemaorg_resource_arrays() -> list[Column]:
@@ -531,10 +658,6 @@ def schemaorg_resource_arrays() -> list[Column]:
     access = clean_url(r["url"])
     download = clean_url(r["download_url"])
     access_out = F.when(access.isNotNull(), access).when(F.coalesce(r["url"], F.lit("")) == "", download)
-    size = F.when(r["byte_size"].rlike(r"^[+-]?\d+$") & (r["byte_size"].try_cast("long") != 0),
-                  r["byte_size"].try_cast("long").cast("string"))
-    title = F.when(F.size(F.coalesce(r["display_name"], F.create_map().cast("map<string,string>"))) > 0,
-                   r["display_name"]).otherwise(r["title"])
     basics = as_array(
         link(ds, SCHEMA + "distribution", s),
         iri(s, RDF_TYPE, F.lit(SCHEMA + "Distribution")),
@@ -546,12 +669,12 @@ def schemaorg_resource_arrays() -> list[Column]:
         _xsd_datetime(s, DCT + "modified", r["modified"]),
         stmt(s, SCHEMA + "datePublished", r["issued"]),
         stmt(s, SCHEMA + "dateModified", r["modified"]),
-        stmt(s, SCHEMA + "contentSize", size),
-        iri(s, SCHEMA + "url", access_out),
-        iri(s, SCHEMA + "contentUrl", download),
+        stmt(s, SCHEMA + "byteSize", _byte_size(r)),
+        iri(s, SCHEMA + "accessURL", access_out),
+        iri(s, SCHEMA + "downloadURL", download),
     )
     return [basics,
-            multilingual(s, DCT + "title", title), multilingual(s, SCHEMA + "name", title),
+            multilingual(s, DCT + "title", _shown_title(r)), multilingual(s, SCHEMA + "name", r["title"]),
             multilingual(s, DCT + "description", r["description"]),
             multilingual(s, SCHEMA + "description", r["description"])]
 
@@ -563,14 +686,16 @@ def export_schemaorg(records: DataFrame, organizations: DataFrame, cw: Crosswalk
     """
     from catalogframes.operators.vocab import small_table
 
-    orgs = small_table(organizations.select(F.col("id").alias("owner_org"), F.col("title").alias("org_title"),
-                                            F.col("url").alias("org_url")))
-    with_org = records.join(orgs, "owner_org", "left")
+    orgs = small_table(organizations.select(F.col("id").alias("owner_org"), F.lit(True).alias("_known"),
+                                            F.col("title").alias("_title"), F.col("url").alias("_url")))
+    with_org = records.join(orgs, "owner_org", "left").withColumns({
+        "organization_title": F.coalesce("organization_title", "_title"),
+        "organization_url": F.coalesce("organization_url", "_url"),
+        "has_organization": F.coalesce("has_organization", F.lit(False)) | F.col("_known").isNotNull()})
     res = resource_rows(records)
     parts = [statements(with_org, schemaorg_dataset_arrays(site_url)),
              statements(res, schemaorg_resource_arrays()),
-             language_statements(records.select("uri", F.lit(None).cast("array<string>").alias("language")),
-                                 res, cw)]
+             schemaorg_language_statements(res, cw)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogframes.namespaces import DCAT, EU_THEME
+from catalogframes.namespaces import DCAT, DCT, EU_THEME
 from catalogframes.operators import export as X
 from catalogframes.plans.inputs import crosswalks, table
 from catalogframes.operators.graph_roundtrip import roundtrip_report
@@ -24,6 +24,12 @@ TEST_URLS = ("https://test.catalog.portal.example",)
 CATALOG_URI = SITE_URL + "/catalog"
 
 
+def _edited_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The active packages that editors keep by hand in the portal."""
+    edited = table(spark, base_dir, "edited_packages").withColumn("source_id", F.lit(None).cast("string"))
+    return X.export_records(edited, SITE_URL, TEST_URLS)
+
+
 def _records(spark: SparkSession, base_dir: str, active_only: bool = True) -> DataFrame:
     return X.export_records(table(spark, base_dir, "package_dumps"), SITE_URL, TEST_URLS, active_only)
 
@@ -97,13 +103,54 @@ def emit_schemaorg_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
             .where(F.col("coverage").isNotNull()))
 
 
+def emit_dcat_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Themes, versions, sources, samples, other identifiers, references, pages and standards of edited packages."""
+    return X.statements(_edited_records(spark, base_dir), X.dcat_list_arrays()).select("s", "p", "o", "o_kind").distinct()
+
+
+def emit_dcat_relations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Relations of edited packages with their labels, and qualified relations with their roles."""
+    return _edited_records(spark, base_dir).select("package_id", F.inline(X.relation_entries()))
+
+
+# What the distribution reports leave to the reports on dates, URLs, formats and licences.
+_DATES = [DCT + "issued", DCT + "modified"]
+
+
+def emit_dcat_distributions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distribution nodes of edited packages with texts, coverage, status, pages, services, resolution and size."""
+    found = X.statements(X.resource_rows(_edited_records(spark, base_dir)), X.dcat_resource_arrays())
+    return X.graph(found.where(~F.col("p").isin(*_DATES, DCAT + "accessURL", DCAT + "downloadURL") & (F.col("s") != "")))
+
+
+def emit_schemaorg_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The schema.org description of edited packages."""
+    found = X.statements(_edited_records(spark, base_dir), X.schemaorg_field_arrays())
+    return found.select("s", "p", "o", "o_kind", "lang").distinct()
+
+
+def emit_schemaorg_publishers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The schema.org publisher of edited packages with its names and customer-service contact."""
+    found = _edited_records(spark, base_dir).select("package_id", X.schemaorg_publisher(SITE_URL).alias("p"))
+    return found.where(F.col("p").isNotNull()).select("package_id", "p.*")
+
+
+def emit_schemaorg_distributions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The schema.org distributions of edited packages."""
+    res = X.resource_rows(_edited_records(spark, base_dir))
+    found = (X.statements(res, X.schemaorg_resource_arrays()).where(~F.col("p").isin(_DATES))
+             .unionByName(X.schemaorg_language_statements(res, crosswalks(spark, base_dir))))
+    return found.where(F.col("s") != "").select("s", "p", "o", "o_kind", "lang").distinct()
+
+
 def export_dcat_graph(spark: SparkSession, base_dir: str) -> DataFrame:
-    return X.export_dcat(_records(spark, base_dir, active_only=False), crosswalks(spark, base_dir), CATALOG_URI)
+    records = materialize(_records(spark, base_dir, active_only=False), "export-records")
+    return X.export_dcat(records, crosswalks(spark, base_dir), CATALOG_URI)
 
 
 def export_schemaorg_graph(spark: SparkSession, base_dir: str) -> DataFrame:
-    return X.export_schemaorg(_records(spark, base_dir, active_only=False), table(spark, base_dir, "organizations"),
-                              crosswalks(spark, base_dir), SITE_URL)
+    records = materialize(_records(spark, base_dir, active_only=False), "export-records")
+    return X.export_schemaorg(records, table(spark, base_dir, "organizations"), crosswalks(spark, base_dir), SITE_URL)
 
 
 def publish_rdf_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -113,7 +160,8 @@ def publish_rdf_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def publish_rdfxml_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """One RDF/XML document per active stored package, written as a table and read back."""
-    by_package = X.export_dcat_by_package(_records(spark, base_dir), crosswalks(spark, base_dir))
+    records = materialize(_records(spark, base_dir), "export-records")
+    by_package = X.export_dcat_by_package(records, crosswalks(spark, base_dir))
     path = new_scratch_path(spark, "published-rdfxml")
     rdfxml_documents(by_package, "package_id").write.parquet(path)
     return spark.read.parquet(path)

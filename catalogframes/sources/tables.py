@@ -28,6 +28,11 @@ PACKAGE_DUMPS = T.StructType([
     T.StructField("source_id", T.StringType()), T.StructField("body", T.StringType()),
 ])
 
+EDITED_PACKAGES = T.StructType([
+    T.StructField("package_id", T.StringType()), T.StructField("revision_at", T.TimestampNTZType()),
+    T.StructField("body", T.StringType()),
+])
+
 HARVEST_SOURCES = T.StructType([
     T.StructField("source_id", T.StringType()), T.StructField("title", T.StringType()),
     T.StructField("url", T.StringType()), T.StructField("owner_org", T.StringType()),
@@ -51,6 +56,7 @@ SCHEMAS = {
     "source_pages": SOURCE_PAGES,
     "triples": TRIPLES,
     "package_dumps": PACKAGE_DUMPS,
+    "edited_packages": EDITED_PACKAGES,
     "harvest_sources": HARVEST_SOURCES,
     "organizations": ORGANIZATIONS,
     "vocab_docs": VOCAB_DOCS,
