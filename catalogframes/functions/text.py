@@ -40,21 +40,17 @@ def slug(text: Column) -> Column:
     return F.substring(F.regexp_replace(dashed, r"[^a-z0-9-]", ""), 1, SLUG_MAX)
 
 
-# Characters N-Triples forbids inside an IRI, with their UTF-8 percent encodings
-# (space, angle brackets, quote, braces, bar, caret, backquote, backslash, tab, line breaks).
-_IRI_FORBIDDEN = [(" ", "%20"), ("<", "%3C"), (">", "%3E"), ('"', "%22"), ("{", "%7B"),
-                  ("}", "%7D"), ("|", "%7C"), ("^", "%5E"), ("`", "%60"), ("\\", "%5C"),
-                  ("\t", "%09"), ("\n", "%0A"), ("\r", "%0D")]
+# Characters that N-Triples forbids inside an IRI; all are ASCII.
+_IRI_FORBIDDEN = r'[\x00-\x20<>"{}|^`\\]'
 
 _URL_RE = r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)"
 
 
 def escape_iri(text: Column) -> Column:
     """Percent-encode the characters N-Triples forbids in IRIs; Unicode letters are kept."""
-    out = text
-    for ch, enc in _IRI_FORBIDDEN:
-        out = F.replace(out, F.lit(ch), F.lit(enc))
-    return out
+    encoded = F.transform(F.split(text, ""), lambda c: F.when(c.rlike(_IRI_FORBIDDEN), F.concat(F.lit("%"), F.hex(c)))
+                          .otherwise(c))
+    return F.when(text.rlike(_IRI_FORBIDDEN), F.array_join(encoded, "")).otherwise(text)
 
 
 def clean_url(text: Column) -> Column:

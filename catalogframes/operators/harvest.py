@@ -83,14 +83,20 @@ def pages_without_datasets(statements: DataFrame, parsed_pages: DataFrame) -> Da
     return parsed_pages.join(has, "doc_id", "left_anti")
 
 
-def harvestable_pages(statements: DataFrame, parsed_pages: DataFrame, configs: DataFrame) -> DataFrame:
+def stopped_runs(statements: DataFrame, parsed_pages: DataFrame) -> DataFrame:
+    """``(source_id, run_id, stop_page)``: runs with a page that parses but lists no dataset."""
+    return (pages_without_datasets(statements, parsed_pages)
+            .groupBy("source_id", "run_id").agg(F.min("page_no").alias("stop_page")))
+
+
+def harvestable_pages(statements: DataFrame, parsed_pages: DataFrame, configs: DataFrame,
+                      stops: DataFrame | None = None) -> DataFrame:
     """Parsed pages whose source configuration is valid and whose run has not stopped before them.
 
     A run stops at its first page that parses but lists no dataset; later pages of that run
-    are skipped.
+    are skipped.  ``stops`` names the stopped runs when they are known from more than these pages.
     """
-    stops = (pages_without_datasets(statements, parsed_pages)
-             .groupBy("source_id", "run_id").agg(F.min("page_no").alias("stop_page")))
+    stops = stopped_runs(statements, parsed_pages) if stops is None else stops
     valid = configs.where(F.col("valid")).select("source_id")
     return (parsed_pages.join(valid, "source_id", "left_semi")
             .join(stops, ["source_id", "run_id"], "left")
@@ -382,6 +388,7 @@ class HarvestInputs:
     organizations: DataFrame   # organizations table
     stored: DataFrame          # active stored packages (stored_packages)
     crosswalks: Crosswalks
+    stops: DataFrame | None = None  # stopped runs, when earlier pages count too (stopped_runs)
 
 
 @dataclass
@@ -393,7 +400,7 @@ class Incoming:
 
 def prepare_incoming(inp: HarvestInputs) -> Incoming:
     configs = source_configs(inp.sources)
-    pages = harvestable_pages(inp.statements, inp.parsed_pages, configs)
+    pages = harvestable_pages(inp.statements, inp.parsed_pages, configs, inp.stops)
     datasets = incoming_datasets(inp.statements, pages)
     checked = materialize(assign_guids(check_owners(datasets, configs, inp.organizations)), "incoming")
     return Incoming(configs, pages, checked)

@@ -20,8 +20,8 @@ from catalogframes.namespaces import (EU_THEME, FOAF, IANA_MEDIA_TYPES, RDF_TYPE
 from catalogframes.session import materialize
 from catalogframes.sources.pages import decode_pages, statements_of
 
-# Largest crosswalk that is broadcast to every task.  Far above any real vocabulary.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest table that is broadcast to every task, measured as JSON text.  Far above any real vocabulary.
+MAX_BROADCAST_BYTES = 128 << 20
 
 CROSSWALK_COLUMNS = ["vocabulary", "key", "key_kind", "canonical"]
 
@@ -101,13 +101,18 @@ def build_crosswalks(vocab_docs: DataFrame) -> DataFrame:
             .select(*CROSSWALK_COLUMNS))
 
 
-def small_table(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` cached and marked for broadcast once its row count is proven below ``max_rows``.
+def _is_small(df: DataFrame, max_bytes: int) -> bool:
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))).first()[0]
+    return (size or 0) <= max_bytes
+
+
+def small_table(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``df`` cached and marked for broadcast once its size is proven to be at most ``max_bytes``.
 
     Above the bound the table is returned unmarked and joins fall back to shuffled joins.
     """
     cached = df.cache()
-    if cached.count() <= max_rows:
+    if _is_small(cached, max_bytes):
         return F.broadcast(cached)
     return cached
 
@@ -115,17 +120,17 @@ def small_table(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
 class Crosswalks:
     """The crosswalk table with per-vocabulary lookups.
 
-    The table is cached and its row count checked once.  Every lookup is a filter and
-    grouping of it, so it has at most as many rows: when the table is within the broadcast
+    The table is cached and its size checked once.  Every lookup is a filter and
+    grouping of it, so it is at most as large: when the table is within the broadcast
     bound, each lookup is marked for broadcast without a count of its own; otherwise each
-    lookup is counted on its own (see ``small_table``).  Lookups are built once per object.
+    lookup is measured on its own (see ``small_table``).  Lookups are built once per object.
     """
 
     def __init__(self, vocab_docs: DataFrame | None = None, table: DataFrame | None = None,
-                 max_rows: int = MAX_BROADCAST_ROWS):
+                 max_bytes: int = MAX_BROADCAST_BYTES):
         source = table if table is not None else build_crosswalks(vocab_docs)
         cached = source.cache()
-        self.bounded = cached.count() <= max_rows
+        self.bounded = _is_small(cached, max_bytes)
         self.table = F.broadcast(cached) if self.bounded else cached
         self._lookups: dict[tuple, DataFrame] = {}
 

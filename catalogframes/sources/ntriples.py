@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from catalogframes.functions.text import escape_iri
 from catalogframes.session import ship_package
-from catalogframes.sources.rdf_text import RDFSyntaxError, parse_ntriples
+from catalogframes.sources.rdf_text import parse_ntriples
 
 
 def _literal(text: Column) -> Column:
@@ -81,8 +81,8 @@ def _decode_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 statements, error = parse_ntriples(line), None
                 if len(statements) != 1:
                     statements, error = [], f"{len(statements)} statements on one line"
-            except (RDFSyntaxError, RecursionError) as err:
-                statements, error = [], str(err)[:500]
+            except (ValueError, OverflowError) as err:
+                statements, error = [], str(err)
             row = statements[0] if statements else (None,) * 6
             out["line"].append(line)
             for name, value in zip(("s", "p", "o", "o_kind", "lang", "datatype"), row):

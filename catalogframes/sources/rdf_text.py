@@ -31,15 +31,15 @@ class RDFSyntaxError(ValueError):
 _TOKEN = re.compile(
     r"""
     (?P<ws>[ \t\r\n]+|\#[^\r\n]*)
-  | (?P<iri><[^<>"{}|^`\\\x00-\x20]*>)
+  | (?P<iri><(?:[^<>"{}|^`\\\x00-\x20]|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8})*>)
   | (?P<bnode>_:[A-Za-z0-9_](?:[A-Za-z0-9_.\-]*[A-Za-z0-9_\-])?)
   | (?P<long>\"\"\"(?:[^"\\]|\\.|"(?!""))*\"\"\"|'''(?:[^'\\]|\\.|'(?!''))*''')
   | (?P<str>"(?:[^"\\\n\r]|\\.)*"|'(?:[^'\\\n\r]|\\.)*')
   | (?P<lang>@[A-Za-z]+(?:-[A-Za-z0-9]+)*)
   | (?P<dtype>\^\^)
-  | (?P<num>[+-]?(?:\d+\.\d*(?:[eE][+-]?\d+)?|\.\d+(?:[eE][+-]?\d+)?|\d+[eE][+-]?\d+|\d+))
+  | (?P<num>[+-]?(?:(?:\d+\.?\d*|\.\d+)[eE][+-]?\d+|\d*\.\d+|\d+))
   | (?P<pname>(?:[A-Za-z][\w\-]*(?:\.[\w\-]+)*)?:(?:[\w\-:%]|\\[^\s]|\.(?=[\w\-:%]))*)
-  | (?P<kw>\bPREFIX\b|\bBASE\b|\btrue\b|\bfalse\b|\ba\b)
+  | (?P<kw>\b(?i:PREFIX|BASE)\b|\btrue\b|\bfalse\b|\ba\b)
   | (?P<punct>[.;,\[\]()])
     """,
     re.VERBOSE,
@@ -61,6 +61,14 @@ def _unescape(text: str) -> str:
     return _ESCAPE_RE.sub(repl, text) if "\\" in text else text
 
 
+def _label_stem(text: str) -> str:
+    """How generated blank node labels begin: with a word that the document itself doesn't hold."""
+    stem = "genid"
+    while stem in text:
+        stem += "x"
+    return stem
+
+
 def _tokenize(text: str):
     pos, n = 0, len(text)
     out = []
@@ -83,8 +91,8 @@ class _TurtleReader:
         self.i = 0
         self.strict = strict
         self.prefixes: dict[str, str] = {}
-        self.base: str | None = None
         self.out: list[tuple] = []
+        self.stem = _label_stem(text)
         self.anon = 0
 
     def peek(self):
@@ -104,15 +112,10 @@ class _TurtleReader:
 
     def fresh(self) -> str:
         self.anon += 1
-        return f"_:genid{self.anon}"
+        return f"_:{self.stem}{self.anon}"
 
     def iri(self, raw: str) -> str:
-        value = _unescape(raw[1:-1])
-        if self.base is not None and not re.match(r"[A-Za-z][A-Za-z0-9+.\-]*:", value):
-            from urllib.parse import urljoin
-
-            value = urljoin(self.base, value)
-        return value
+        return _unescape(raw[1:-1])
 
     def pname(self, raw: str) -> str:
         if self.strict:
@@ -125,7 +128,7 @@ class _TurtleReader:
     def parse(self) -> list[tuple]:
         while self.peek()[0] is not None:
             kind, val = self.peek()
-            if kind == "directive" or (kind == "kw" and val in ("PREFIX", "BASE")):
+            if kind == "directive" or (kind == "kw" and val.upper() in ("PREFIX", "BASE")):
                 if self.strict:
                     raise RDFSyntaxError("directives are not allowed in N-Triples")
                 self.directive()
@@ -149,7 +152,6 @@ class _TurtleReader:
             k, ref = self.take()
             if k != "iri":
                 raise RDFSyntaxError("bad base IRI")
-            self.base = self.iri(ref)
         if not sparql_style:
             self.expect(".")
 
@@ -301,15 +303,26 @@ _RDF_SYNTAX_NAMES = {"RDF", "Description", "about", "resource", "nodeID", "datat
 class _XMLReader:
     """Event-driven RDF/XML reader; keeps a stack of node and property frames."""
 
-    def __init__(self):
+    def __init__(self, text: str):
         self.out: list[tuple] = []
+        self.stem = _label_stem(text)
         self.stack: list[dict] = []
         self.anon = 0
         self.li: dict[str, int] = {}
 
     def fresh(self) -> str:
         self.anon += 1
-        return f"_:genid{self.anon}"
+        return f"_:{self.stem}{self.anon}"
+
+    def subject(self, attrs: dict) -> tuple[str, str]:
+        """The node that an element describes, and its kind."""
+        if RDF + " about" in attrs:
+            return attrs[RDF + " about"], "iri"
+        if RDF + " nodeID" in attrs:
+            return "_:" + attrs[RDF + " nodeID"], "bnode"
+        if RDF + " ID" in attrs:
+            return "#" + attrs[RDF + " ID"], "iri"
+        return self.fresh(), "bnode"
 
     @staticmethod
     def split(name: str) -> tuple[str, str]:
@@ -331,14 +344,7 @@ class _XMLReader:
         ns, local = self.split(name)
         lang = self.lang_of(attrs)
         if subject is None:
-            if RDF + " about" in attrs:
-                subject, kind = attrs[RDF + " about"], "iri"
-            elif RDF + " nodeID" in attrs:
-                subject, kind = "_:" + attrs[RDF + " nodeID"], "bnode"
-            elif RDF + " ID" in attrs:
-                subject, kind = "#" + attrs[RDF + " ID"], "iri"
-            else:
-                subject, kind = self.fresh(), "bnode"
+            subject, _ = self.subject(attrs)
         if not (ns == RDF and local == "Description"):
             self.emit(subject, RDF + "type", ns + local, "iri")
         for key, value in attrs.items():
@@ -415,13 +421,7 @@ class _XMLReader:
             if top["has_node"] or "".join(top["text"]).strip():
                 raise RDFSyntaxError("property element holds more than one object")
             top["has_node"] = True
-            subject = self.fresh()
-            if RDF + " about" in attrs:
-                subject, kind = attrs[RDF + " about"], "iri"
-            elif RDF + " nodeID" in attrs:
-                subject, kind = "_:" + attrs[RDF + " nodeID"], "bnode"
-            else:
-                kind = "bnode"
+            subject, kind = self.subject(attrs)
             self.emit(top["subject"], top["pred"], subject, kind)
             top["text"] = []
             self.node_start(name, attrs, subject=subject)
@@ -451,7 +451,7 @@ def _refuse_dtd(*_args):
 
 def parse_rdfxml(text: str) -> list[tuple]:
     """Statements of an RDF/XML document in document order."""
-    reader = _XMLReader()
+    reader = _XMLReader(text)
     parser = expat.ParserCreate(namespace_separator=" ")
     parser.StartDoctypeDeclHandler = _refuse_dtd
     parser.EntityDeclHandler = _refuse_dtd

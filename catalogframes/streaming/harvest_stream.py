@@ -7,7 +7,8 @@ order and ``foreachBatch`` runs the batch operators on each micro-batch:
   source) and rejects.
 * ``harvest_stream``: decode, check and reconcile the batch against the catalog snapshot
   the previous batch left, write this batch's snapshot, and append its actions, change
-  events and running per-package change counts.
+  events and running per-package change counts.  A run stopped by a page without datasets stays
+  stopped in later batches.
 * ``change_history``: every package's change events across batches, in order.
 
 Every write of a batch goes to a partition or folder named by the batch id and replaces
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalogframes.operators.catalog import write_harvest
-from catalogframes.operators.harvest import HarvestInputs, harvest
+from catalogframes.operators.harvest import HarvestInputs, harvest, stopped_runs
 from catalogframes.operators.records import stored_packages
 from catalogframes.operators.vocab import Crosswalks
 from catalogframes.session import fs_exists
@@ -88,7 +89,13 @@ def harvest_stream(spark: SparkSession, pages_dir: str, state_dir: str, checkpoi
         decode_pages(pages).write.mode("overwrite").parquet(staged)
         decoded = s.read.parquet(staged)
         before = previous_snapshot(batch_id)
-        inp = HarvestInputs(statements=statements_of(decoded), parsed_pages=parsed_pages_of(decoded),
+        statements, parsed = statements_of(decoded), parsed_pages_of(decoded)
+        found = stopped_runs(statements, parsed)
+        found.write.mode("overwrite").parquet(f"{state_dir}/stopped_runs/batch_id={batch_id}")
+        stops = (s.read.schema(found.schema.add("batch_id", "long")).parquet(f"{state_dir}/stopped_runs")
+                 .where(F.col("batch_id") <= batch_id)
+                 .groupBy("source_id", "run_id").agg(F.min("stop_page").alias("stop_page")))
+        inp = HarvestInputs(statements=statements, parsed_pages=parsed, stops=stops,
                             sources=sources, organizations=organizations, stored=stored_packages(before),
                             crosswalks=cw)
         out = harvest(inp)
