@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalogframes.namespaces import ORGANIZATION_BASE
 from catalogframes.operators import graph, normalize
+from catalogframes.operators.upgrade import upgrade_statements
 from catalogframes.operators.vocab import build_crosswalks
 from catalogframes.plans.inputs import crosswalks, table
+from catalogframes.session import materialize
 
 
 def _triples(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,6 +76,11 @@ def dedupe_statements(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.dedupe_statements(_triples(spark, base_dir))
 
 
+def upgrade_landed_graph(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landed statements with the terms in force, written as a table."""
+    return materialize(upgrade_statements(_triples(spark, base_dir), crosswalks(spark, base_dir)), "upgraded-statements")
+
+
 def normalize_start_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.normalize_date_literals(_triples(spark, base_dir), end=False)
 

@@ -164,6 +164,19 @@ def harvest_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     return written["actions"].select("source_id", "guid", "action", "package_id", "changed")
 
 
+def replay_harvest_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The record of every package that the runs created or updated, after the last of them.
+
+    The whole catalog, change events and rejects are written alongside.
+    """
+    from catalogframes.operators.catalog import write_harvest
+    from catalogframes.operators.replay import final_records, replay
+
+    out = replay(harvest_inputs(spark, base_dir), table(spark, base_dir, "source_pages"))
+    write_harvest(out, table(spark, base_dir, "package_dumps"), new_scratch_path(spark, "replay"))
+    return final_records(out)
+
+
 def log_change_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change events of the batch harvest, written to a table partitioned by run and read back."""
     from catalogframes.operators.catalog import write_harvest
