@@ -22,14 +22,23 @@ from catalogframes.session import materialize, ship_package
 
 #: Given names by script and gender: they tell a name in a text, and surrogates come from them.
 GIVEN = {
-    "latin-f": "Anna Maria Laura Julia Sophie Claire Emma Elena Carmen Lucia Ingrid Petra Alice Helen Sarah Ruth Nina Paula".split(),
-    "latin-m": "Peter Thomas Martin Paul David Daniel Jean Pierre Carlos Miguel Hans Stefan James Robert George Oscar Felix Hugo".split(),
-    "cyrillic-f": "Анна Мария Елена Ольга Ирина Наталья Татьяна Светлана".split(),
-    "cyrillic-m": "Иван Пётр Сергей Алексей Дмитрий Николай Андрей Михаил".split(),
+    "latin-f": ("Anna Maria Laura Julia Sophie Claire Emma Elena Carmen Lucia Ingrid Petra Alice Helen Sarah Ruth Nina Paula "
+                "Sabine Monika Ursula Claudia Susanne Katharina Birgit Heike Renate Stefanie Christine Nicole Martina Andrea Johanna "
+                "Marie Isabelle Nathalie Sylvie Camille Chloé Hélène Céline Valérie Françoise Monique Brigitte Juliette Élodie Manon "
+                "Mary Jennifer Elizabeth Linda Barbara Susan Jessica Karen Emily Rebecca Margaret Catherine Hannah Olivia Charlotte "
+                "Giulia Francesca Chiara Paola Isabel Teresa Marta Cristina Beatriz Lucía Sofía Agnieszka Katarzyna").split(),
+    "latin-m": ("Peter Thomas Martin Paul David Daniel Jean Pierre Carlos Miguel Hans Stefan James Robert George Oscar Felix Hugo "
+                "Michael Andreas Klaus Jürgen Wolfgang Werner Dieter Markus Matthias Tobias Sebastian Florian Lukas Jonas Heinrich "
+                "Jacques François Philippe Nicolas Laurent Olivier Julien Antoine Étienne Guillaume Mathieu Thierry Pascal Luc Benoît "
+                "John William Richard Joseph Charles Christopher Matthew Anthony Andrew Steven Kevin Brian Edward Henry Benjamin "
+                "Marco Giovanni Giuseppe Antonio José Juan Javier Fernando Alejandro Pablo Luis Piotr Krzysztof").split(),
+    "cyrillic-f": "Анна Мария Елена Ольга Ирина Наталья Татьяна Светлана Екатерина Юлия Людмила Галина Дарья".split(),
+    "cyrillic-m": "Иван Пётр Сергей Алексей Дмитрий Николай Андрей Михаил Александр Владимир Павел Виктор Юрий".split(),
 }
 TITLES = {
-    "latin-f": "Mrs Ms Miss Frau Madame Mme Señora Sra".split(),
-    "latin-m": "Mr Herr Monsieur Señor Sr".split(),
+    "latin": "Dr Prof".split(),
+    "latin-f": "Mrs Ms Miss Frau Madame Mme Mademoiselle Mlle Señora Sra".split(),
+    "latin-m": "Mr Herr Herrn Monsieur Señor Sr".split(),
     "cyrillic-f": ["Госпожа", "госпожа"],
     "cyrillic-m": ["Господин", "господин"],
 }
@@ -40,32 +49,70 @@ SYLLABLES = {"latin": "bar den fol gar hem jor kel lin mor nas pel rud sol tav v
 _GENDER = {word: kind for table in (GIVEN, TITLES) for kind, words in table.items() for word in words}
 _WORD = re.compile(r"[^\W\d_]+")
 _NAME = r"[^\W\d_a-zа-я][^\W\d_]+(?:-[^\W\d_]+)?"
-_PERSON = re.compile(rf"\b({'|'.join(_GENDER)})(\.?[ ])({_NAME})(?:([ ])({_NAME}))?")
+_TITLE = "|".join(word for words in TITLES.values() for word in words)
+_PERSON = re.compile(rf"\b(?:(?P<title>{_TITLE})\.?|(?P<given>{'|'.join(w for words in GIVEN.values() for w in words)}))"
+                     rf"[ ](?!(?:{_TITLE})\b)(?P<second>{_NAME})(?:[ ](?P<third>{_NAME}))?")
+_CAPITALIZED = re.compile(rf"\b{_NAME}")
+#: Phone numbers: with a country code; by pairs; an area code and a long group; in one piece; or in groups of three and four.
+_PHONE = (r"(?:(?<![\w+])\+|(?<![\w.,+-])00(?=[1-9]))\d(?:[ ./-]?(?:\(0\)[ ]?)?\(?\d\)?){6,13}"
+          r"|(?<![\w.,+-])(?:0[1-9]|[6-9]\d\d(?=(?:[ .-]\d\d){3}(?![ .-]?\d)))(?P<gap>[ .-])\d\d(?:(?P=gap)\d\d){2,3}(?![.-]?\d)"
+          r"|(?<![\w.,+-])(?:\(0[1-9]\d{0,3}\)[ ]?|0[1-9]\d{0,3}(?:[ ]?[/-][ ]?|[ ]))(?:\d{5,8}|\d{2,4}(?:[ -]\d{2,4}){1,3})(?:-\d{1,4})?"
+          r"|(?<![\w.,+-])0[1-9]\d{7,10}"
+          r"|(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|(?<!\w)\d{2,4})[ .-]\d{3,4}(?:[ .-]\d{2,4}){1,3}")
 _DIRECT = re.compile(
     r"(?P<email>[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     r"|(?<![\w.])(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?![\w]|\.\d)"
-    r"|(?<!\w)(?P<card>\d(?:[ -]?\d){12,18})(?!\w)"
-    r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|(?<!\w)\d{2,4})[ .-]\d{3,4}(?:[ .-]\d{2,4}){1,3})(?!\w)")
+    r"|(?<!\w)(?P<card>(?!00)\d(?:[ -]?\d){12,18})(?!\w)"
+    r"|(?P<date>(?<!\w)\d\d(?P<cut>[./-])\d\d(?P=cut)(?:19|20)\d\d(?!\w))"
+    rf"|(?P<phone>{_PHONE})(?!\w)")
 
 
-def mentions(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """(start, end, kind, entity) of all personal data; ``entity`` is the same for all spellings."""
+def mentions(text: str) -> list[tuple[int, int, str, str]]:
+    """(start, end, kind, entity) of all personal data in order; ``entity`` is the same for all spellings.
+
+    A name that the text gives once with a title or given name is found wherever it stands.
+    """
+    found = []
     if "@" in text or any(map(text.__contains__, "0123456789")):
         for m in _DIRECT.finditer(text):
-            kind, value = m.lastgroup, m.group()
-            yield m.start(), m.end(), kind, value.lower() if kind == "email" else value if kind == "ip" else re.sub(r"\D", "", value)
+            kind = next(k for k in ("email", "ip", "card", "date", "phone") if m[k] is not None)
+            value = m.group()
+            if kind != "date":
+                entity = value.lower() if kind == "email" else value if kind == "ip" else re.sub(r"\D", "", value)
+                found.append((m.start(), m.end(), kind, entity))
     if not _GENDER.keys().isdisjoint(_WORD.findall(text)):
-        for m in _PERSON.finditer(text):
-            first, _, second, _, third = m.groups()
-            kind = _GENDER[first]
-            script = kind.partition("-")[0]
-            names = []
-            if first in GIVEN[kind]:
-                names = [(1, kind), (3, script)] + ([(5, script)] if third else [])
-            else:
-                names = [(3, _GENDER.get(second, kind) if third else script)] + ([(5, script)] if third else [])
-            for group, what in names:
-                yield m.start(group), m.end(group), what, m.group(group).lower()
+        found += _names(text)
+    found.sort()
+    apart, end = [], 0
+    for m in found:
+        if m[0] >= end:
+            apart.append(m)
+            end = m[1]
+    return apart
+
+
+def _names(text: str) -> Iterator[tuple[int, int, str, str]]:
+    """Names after a title or given name, then all other places where the same names stand."""
+    known, seen = {}, set()
+    for m in _PERSON.finditer(text):
+        kind = _GENDER[m["title"] or m["given"]]
+        script = kind.partition("-")[0]
+        second = script if m["given"] or not m["third"] else _GENDER.get(m["second"], kind)
+        for group, what in (("given", kind), ("second", second), ("third", script)):
+            if m[group]:
+                known.setdefault(m[group].lower(), what)
+                seen.add(m.start(group))
+                yield m.start(group), m.end(group), what, m[group].lower()
+    if not known:
+        return
+    for m in _CAPITALIZED.finditer(text):
+        # A name in a compound or with the s of a genitive is that name too.
+        for part in [m] if m.group().lower() in known else _WORD.finditer(text, m.start(), m.end()):
+            name, end = part.group().lower(), part.end()
+            if name not in known and name.endswith("s"):
+                name, end = name[:-1], end - 1
+            if name in known and part.start() not in seen and not part.group()[0].islower():
+                yield part.start(), end, known[name], name
 
 
 def invent(key: bytes, kind: str, entity: str, attempt: int) -> str:
@@ -85,7 +132,9 @@ def invent(key: bytes, kind: str, entity: str, attempt: int) -> str:
     if kind == "ip":
         return f"10.{draw(256)}.{draw(256)}.{draw(256)}"
     if kind in ("card", "phone"):
-        kept = 1 if kind == "card" else max(0, len(entity) - 9)
+        # The first digit, with the next one after a zero, tells a phone number; many collisions free them.
+        first = 0 if attempt >= 32 else 2 if entity[0] == "0" else 1
+        kept = 1 if kind == "card" else max(first, len(entity) - 9)
         made = entity[:kept] + "".join(digits[draw(10)] for _ in entity[kept:])
         if kind == "card" and _luhn(entity) == 0:
             made = made[:-1] + "0"
@@ -115,7 +164,8 @@ def dress(mention: str, kind: str, surrogate: str) -> str:
 def assign(entities: DataFrame, key: bytes) -> DataFrame:
     """``kind``, ``entity`` and ``surrogate`` for distinct entities; no surrogate occurs twice.
 
-    None is an entity of the corpus either, but for given names, which many people share.
+    None is an entity of the corpus either, but for given names, which many people share;
+    even those never stand for themselves.
     """
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         made = [invent(key, *row) for row in zip(*(batch.column(c).to_pylist() for c in ("kind", "entity", "attempt")))]
@@ -126,7 +176,7 @@ def assign(entities: DataFrame, key: bytes) -> DataFrame:
     while True:
         tried = materialize(map_batches(waiting, run, "kind string, entity string, attempt int, surrogate string"), "surrogates")
         taken = real if done is None else real.unionByName(done.select("kind", "surrogate"))
-        first = tried.groupBy("kind", "surrogate").agg(F.min("entity").alias("entity")).join(taken, ["kind", "surrogate"], "left_anti")
+        first = tried.where("surrogate <> entity").groupBy("kind", "surrogate").agg(F.min("entity").alias("entity")).join(taken, ["kind", "surrogate"], "left_anti")
         first = materialize(first.select("kind", "entity", "surrogate"), "surrogates")
         done = first if done is None else done.unionByName(first)
         waiting = (tried.join(first.select("kind", "entity"), ["kind", "entity"], "left_anti")
@@ -139,7 +189,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with surrogates in ``text``, plus ``n_replaced``, the number of replaced mentions.
 
     Finds e-mail and IP addresses, phone and card numbers, and names that follow a title or
-    begin with a known given name.  The same ``key`` gives the same surrogates for the
+    begin with a known given name, with all their other mentions in the text.  The same ``key`` gives the same surrogates for the
     same corpus.  A NULL text stays NULL and an empty one empty, both with 0 mentions;
     repeated rows are replaced alike.  Other columns stay; ``n_replaced`` is replaced.
     """

@@ -35,5 +35,33 @@ def test_colliding_surrogates_are_made_anew(spark, monkeypatch):
     assert len(given) == len({(r.kind, r.surrogate) for r in given}) == len(names)
 
 
+def test_phone_numbers_of_many_forms():
+    for number in ("06 12 34 56 78", "06.12.34.56.78", "+33 6 12 34 56 78", "0033 6 12 34 56 78", "030 123456", "(030) 123456",
+                   "0221/1234567", "+41791234567", "0791234567", "+49 (0)30 123456", "079 123 45 67", "612 34 56 78"):
+        text = f"Tel. {number}, bitte"
+        (found,) = surrogates.mentions(text)
+        assert text[found[0]:found[1]] == number and found[2] == "phone"
+        for attempt in range(20):
+            made = surrogates.dress(number, "phone", surrogates.invent(b"k", "phone", found[3], attempt))
+            assert [m[2] for m in surrogates.mentions(f"Tel. {made}, bitte")] == ["phone"]
+    for other in ("01.02.2024", "01.02.2024 12:30", "2024-01-15", "05/12/2023", "0.123456789", "1234567", "3.14159"):
+        assert not surrogates.mentions(f"am {other} war"), other
+
+
+def test_further_mentions_of_a_name_are_replaced(spark):
+    text = "Hallmann kam. Frau Dr. Hallmann traf Anna. The Hallmann-Haus, HALLMANNS Hund, the end."
+    (row,) = surrogates.replace_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), b"k").collect()
+    assert "hallmann" not in row.text.lower() and row.n_replaced == 4
+    name = row.text.split()[0]
+    assert row.text == text.replace("Hallmann", name).replace("HALLMANN", name.upper())
+
+
+def test_given_names_never_stand_for_themselves(spark):
+    names = [(kind, name.lower()) for kind, some in surrogates.GIVEN.items() for name in some]
+    for key in (b"a", b"b"):
+        given = surrogates.assign(spark.createDataFrame(names, "kind string, entity string"), key).collect()
+        assert len(given) == len(names) and all(r.entity != r.surrogate for r in given)
+
+
 def test_no_documents(no_docs):
     assert surrogates.replace_personal_data(no_docs, b"k").count() == 0
