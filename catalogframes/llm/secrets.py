@@ -1,6 +1,7 @@
 """Secrets in texts, with a random forest that tells them from what only looks like one.
 
-Every long run of key characters is a candidate.  The forest judges it by its length and
+Every long run of key characters is a candidate, and so is whatever follows a word like
+"password" or stands as the password of a URL, however short.  The forest judges it by its length and
 characters, by how likely its character transitions are in ordinary words, by how much of
 it a dictionary covers, by its file's path and by the words around it.  All of these are
 learned from labelled findings.
@@ -21,11 +22,33 @@ from pyspark.sql import functions as F
 from catalogframes.session import ship_package
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=.-]{16,}")
+#: Words, in lower case, that announce a secret.
+KEYS = ("password", "passwort", "passwd", "passphrase", "passcode", "pwd", "kennwort", "mot de passe", "contraseña", "пароль", "secret",
+        "token", "credential", "api_key", "api-key", "apikey", "api key", "access_key", "access key", "accesskey",
+        "private_key", "private key")
+_KEYED = re.compile(rf"(?:{'|'.join(KEYS)})[\w-]*[\"'`]?(?:\s*(?::=|=>|[:=])\s*|\s+(?:(?:is|ist|est|es)\b:?\s+)?)"
+                    r"(?:\"([^\"\n]+)\"|'([^'\n]+)'|`([^`\n]+)`|([^\s\"'`<>]*[^\s\"'`<>,;]))", re.IGNORECASE)
+_URL_PASSWORD = re.compile(r"://[^\s/:@]*:([^\s/]+)@")
 _WORD = re.compile(r"\w+")
 #: Characters around a candidate in which its neighbours are looked for.
 NEAR = 80
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of all that may be a secret; a value in a longer run is given beside it."""
+    spans = {m.span() for m in CANDIDATE.finditer(text)}
+    low = text.lower()
+    if any(key in low for key in KEYS):
+        # A value may itself be a word that announces the next one, as in "secret token: ...".
+        at = 0
+        while m := _KEYED.search(text, at):
+            spans.add(m.span(m.lastindex))
+            at = m.start(m.lastindex)
+    if "://" in text:
+        spans.update(m.span(1) for m in _URL_PASSWORD.finditer(text))
+    return sorted(spans)
+
+
 def around(text: str, start: int, end: int) -> tuple[str, str]:
     """The text just before and just after a candidate."""
     return text[max(0, start - NEAR):start], text[end:end + NEAR]
@@ -64,7 +87,9 @@ class Words:
         paths = [self.odds["path"].get(w, 0.0) for w in _WORD.findall(path.lower())]
         return [n, sum(steps) / max(1, n - 1), changes, covered, sum(c.isdigit() for c in candidate) / n,
                 sum(c.isupper() for c in candidate) / n, len(set(candidate)) / n, sum(c in "/._-" for c in candidate) / n,
-                near[-1], sum(near), sum(paths), float(before[-1:] in "\"'=:"), float(after[:1] in "\"'" and after != "")]
+                near[-1], sum(near), sum(paths), float(before.rstrip(" ")[-1:] in ("\"", "'", "=", ":")),
+                float(after[:1] in "\"'" and after != ""), float(after[:1] == "@"),
+                sum(not c.isalnum() and c not in "/._-" for c in candidate) / n]
 
 
 def grow(x: np.ndarray, y: np.ndarray, random: np.random.Generator, depth: int) -> tuple:
@@ -128,7 +153,7 @@ def find_secrets(docs: DataFrame, forest: SecretForest, path: Column | None = No
     """Every candidate of ``docs``: ``doc_id``, ``start``, ``end``, ``preview``, ``score``, ``is_secret``.
 
     ``start`` and ``end`` count characters of the whole text.  ``preview`` shows the first
-    four characters alone, so that the result holds no secrets.  ``path`` tells where a
+    four characters, of short candidates a quarter, so that the result holds no secrets.  ``path`` tells where a
     document comes from.  Texts that are NULL or hold no candidate have no rows; repeated
     documents have theirs each.
     """
@@ -143,11 +168,11 @@ def find_secrets(docs: DataFrame, forest: SecretForest, path: Column | None = No
         for batch in batches:
             ids, found = [], []
             for i, (text, where) in enumerate(zip(batch.column("text").to_pylist(), batch.column("path").to_pylist())):
-                for m in CANDIDATE.finditer(text or ""):
-                    before, after = around(text, m.start(), m.end())
-                    score = judge.score(where, before, m.group(), after)
+                for start, end in candidates(text or ""):
+                    before, after = around(text, start, end)
+                    score = judge.score(where, before, text[start:end], after)
                     ids.append(i)
-                    found.append((m.start(), m.end(), m.group()[:4], score, score >= threshold))
+                    found.append((start, end, text[start:min(start + 4, start + (end - start) // 4)], score, score >= threshold))
             columns = [pa.array(c, t) for c, t in zip(zip(*found) if found else [[]] * 5,
                                                       (pa.int32(), pa.int32(), pa.string(), pa.float64(), pa.bool_()))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(ids, pa.int32())), *columns],

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from catalogframes.llm import secrets
 
 
@@ -28,3 +30,28 @@ def test_held_out_findings_are_told_apart(spark, docs, words):
     (hit,) = found
     assert texts[0][1][hit.start:hit.end] == secret[2] and hit.preview == secret[2][:4]
     assert secrets.find_secrets(docs.limit(0), forest).count() == 0
+
+
+def test_short_passwords_are_found(spark):
+    rng = random.Random(3)
+    signs = "abcdefghkmnpqrstuvwxyzABCDEFGHKLMNPQRSTUVWXYZ23456789!#$%"
+    make = lambda: "".join(rng.choices(signs, k=rng.randint(7, 12))) + rng.choice("!#$%7")
+    plain = "reset manager policy field bucket ring page form settings strength".split()
+    rows = []
+    for _ in range(150):
+        rows += [("a", "set password: ", make(), " now", True), ("a", 'the secret = "', make(), '" now', True),
+                 ("a", "at db://app:", make(), "@db.example.com/x", True), ("a", "the password ", rng.choice(plain), " is here", False),
+                 ("a", "a token ", rng.choice(plain), " was here", False)]
+    forest = secrets.train(spark.createDataFrame(rows, "path string, before string, candidate string, after string, is_secret boolean"), trees=15)
+    texts = [("set password: ", "k7$Rm!x9", " now"), ('the secret = "', "Zp4#vT2%q", '" now'), ("at db://app:", "w8Kd!3", "@db.example.com/x")]
+    docs = spark.createDataFrame([(i, "".join(t)) for i, t in enumerate(texts)] + [(9, "the password policy is here")], "doc_id long, text string")
+    found = {(r.doc_id, r.start, r.end): r for r in secrets.find_secrets(docs, forest, F.lit("a")).collect() if r.is_secret}
+    assert set(found) == {(i, len(a), len(a + b)) for i, (a, b, _) in enumerate(texts)}
+    assert all(len(r.preview) < 3 for r in found.values())
+
+
+def test_values_after_key_words_are_candidates():
+    for text, value in (("PASSWORD=hunter2", "hunter2"), ('{"db_password": "a b!c"}', "a b!c"), ("Passwort ist geheim1!, ja", "geheim1!"),
+                        ("secret token: x1", "x1"), ("redis://:p@ss@host/0", "p@ss")):
+        assert value in [text[a:b] for a, b in secrets.candidates(text)]
+    assert secrets.candidates("nothing to see") == []
