@@ -67,9 +67,9 @@ def render_localized(m: Column, order: tuple[str, ...] = ("de", "fr", "en", "it"
     return F.coalesce(*[F.nullif(F.try_element_at(m, F.lit(k)), F.lit("")) for k in order])
 
 
-def load_portal_records(dumps: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed latest record per package, and the quarantined rows whose body is not JSON."""
-    latest = parse_bodies(latest_package_revisions(dumps))
+def load_portal_records(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed records of ``latest_package_revisions``, and the quarantined rows whose body is not a JSON object."""
+    latest = parse_bodies(latest)
     quarantine = latest.where(F.col("doc").isNull()).select("package_id", "revision_at", "source_id", "body")
     good = latest.where(F.col("doc").isNotNull())
     pub = object_of(F.variant_get(F.col("doc"), "$.publisher", "variant"))

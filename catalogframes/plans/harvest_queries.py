@@ -13,6 +13,12 @@ from catalogframes.plans.inputs import crosswalks, harvest_inputs, landed_pages,
 from catalogframes.session import materialize, new_scratch_path
 from catalogframes.sources.pages import STATEMENT_COLUMNS
 
+def _written(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """``df`` written as a new table of ``folder`` and read back; a table that exists is an error."""
+    df.write.mode("error").parquet(f"{folder.rstrip('/')}/{name}")
+    return df.sparkSession.read.parquet(f"{folder.rstrip('/')}/{name}")
+
+
 # ----------------------------------------------------------------------------- pages
 
 
@@ -43,8 +49,12 @@ def summarize_pagination(spark: SparkSession, base_dir: str) -> DataFrame:
     return summarize_pagination_of(landed_pages(spark, base_dir).statements)
 
 
-def reject_bad_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pages a harvest rejects: no content, parse error, or no dataset (which stops the run)."""
+def reject_bad_pages(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Pages a harvest rejects: no content, parse error, or no dataset (which stops the run).
+
+    Written to ``page_rejects`` under ``target`` (a new scratch folder unless named), with the
+    runs that stop in ``stopped_runs``.
+    """
     landed = landed_pages(spark, base_dir)
     urls = table(spark, base_dir, "source_pages").select("doc_id", "url")
     bad = landed.rejects.select("doc_id", "source_id", "run_id", "reason", "detail",
@@ -55,7 +65,10 @@ def reject_bad_pages(spark: SparkSession, base_dir: str) -> DataFrame:
              .select("doc_id", "source_id", "run_id", F.lit("no datasets").alias("reason"),
                      F.concat_ws(" ", "url", "next", "first", "last", "count", "items_per_page").alias("detail"),
                      F.lit(True).alias("stops_run")))
-    return bad.unionByName(no_ds)
+    target = target or new_scratch_path(spark, "page-rejects")
+    rejects = _written(bad.unionByName(no_ds), target, "page_rejects")
+    _written(rejects.where("stops_run").select("source_id", "run_id").distinct(), target, "stopped_runs")
+    return rejects
 
 
 # ----------------------------------------------------------------------------- sources and identity
@@ -200,13 +213,25 @@ def assign_names(spark: SparkSession, base_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------- stored catalog
 
 
-def latest_package_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.latest_package_revisions(table(spark, base_dir, "package_dumps"))
+def latest_package_revisions(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """The latest revision of every package, written to ``latest_revisions`` under ``target``.
+
+    ``target`` is a new scratch folder unless named.
+    """
+    latest = R.latest_package_revisions(table(spark, base_dir, "package_dumps"))
+    return _written(latest, target or new_scratch_path(spark, "portal"), "latest_revisions")
 
 
-def load_portal_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    records, _ = R.load_portal_records(table(spark, base_dir, "package_dumps"))
-    return records
+def load_portal_records(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Typed records of the latest revisions, written to ``records`` under ``target``.
+
+    Revisions whose body is no JSON object go to ``quarantine``, and all of them to
+    ``latest_revisions``.  ``target`` is a new scratch folder unless named.
+    """
+    target = target or new_scratch_path(spark, "portal")
+    records, quarantine = R.load_portal_records(latest_package_revisions(spark, base_dir, target))
+    _written(quarantine, target, "quarantine")
+    return _written(records, target, "records")
 
 
 # Reference SQL for the per-package upsert of the dumps.
