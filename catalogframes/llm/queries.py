@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogframes.llm import chat, decontaminate, line_dedup, mixing, quality, simhash, surrogates, tokens, topk
+from catalogframes.llm import chat, decontaminate, line_dedup, mixing, quality, simhash, surrogates, tokens, topk, vector_codes
+from catalogframes.session import materialize
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +75,13 @@ def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     The key is for trying the job out; keep a secret one for texts that leave the house.
     """
     return surrogates.replace_personal_data(_table(spark, folder, "documents"), b"catalogframes")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every vector, what it loses, what vectors of its label lose together, and the codebooks' hash."""
+    codes, books = vector_codes.compress(_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    codes = materialize(codes, "vector-codes")
+    by_label = materialize(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    entries = hashlib.sha256(",".join(str(x) for book in books for x in book.flatten().tolist()).encode()).hexdigest()
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", vector_codes.code_text(F.col("code")).alias("code"), "error", "label_error", F.lit(entries).alias("codebooks_sha256"))
