@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogframes.llm import chat, decontaminate, line_dedup, mixing, quality, simhash, surrogates, tokens, topk, vector_codes
+from catalogframes.llm import chat, decontaminate, html_text, line_dedup, mixing, quality, simhash, surrogates, tokens, topk, vector_codes
 from catalogframes.session import materialize
 
 
@@ -85,3 +85,9 @@ def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     entries = hashlib.sha256(",".join(str(x) for book in books for x in book.flatten().tolist()).encode()).hexdigest()
     return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
         "vec_id", vector_codes.code_text(F.col("code")).alias("code"), "error", "label_error", F.lit(entries).alias("codebooks_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, without what its site repeats."""
+    found = html_text.main_texts(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
