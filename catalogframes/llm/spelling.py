@@ -74,12 +74,15 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     ship_package(vocabulary.sparkSession)
     words = vocabulary.select("word")
     longest = words.agg(F.max(F.char_length("word"))).first()[0] or 0
-    steps = materialize(words.mapInArrow(_steps, "word string, node long, own string, rest string, child long, opens boolean"), "trie-steps")
+    steps = materialize(words.mapInArrow(_steps, "word string, node long, own string, rest string, after long, opens boolean"), "trie-steps")
     opened = steps.where("opens")
     dropped = opened.select("word", "rest", "node")
     # Of two words that differ in one character, the one with the smaller character looks for the other.
-    branches = steps.select("node", F.col("own").alias("other"), F.col("child").alias("branch")).distinct()
-    replaced = opened.join(branches, "node").where(F.col("other") > F.col("own")).select("word", "rest", F.col("branch").alias("node"))
+    # The character behind it must agree (at the end: be missing), which few branches fulfil.
+    behind = F.substring("rest", 1, 1).alias("behind")
+    branches = steps.select("node", F.col("own").alias("other"), behind, F.col("after").alias("branch")).distinct()
+    replaced = (opened.select("word", "node", "own", "rest", behind).join(branches, ["node", "behind"]).where(F.col("other") > F.col("own"))
+                .select("word", F.expr("substring(rest, 2)").alias("rest"), F.col("branch").alias("node")))
     states = materialize(dropped.unionByName(replaced), "trie-states")
 
     span, left = FIRST_SPAN, (longest + 1) // 2
@@ -143,10 +146,10 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
 
 
 def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each step of a word through the trie, and whether it may spend its edit there."""
+    """Each step of a word through the trie, the node two letters on, and whether the word may spend its edit there."""
     schema = pa.schema([("word", pa.string()), ("node", pa.int64()), ("own", pa.string()), ("rest", pa.string()),
-                        ("child", pa.int64()), ("opens", pa.bool_())])
-    return _batches(((word, nodes[i], text[at], text[at + 1:], nodes[i + 1], at >= first)
+                        ("after", pa.int64()), ("opens", pa.bool_())])
+    return _batches(((word, nodes[i], text[at], text[at + 1:], nodes[min(i + 2, len(nodes) - 1)], at >= first)
                      for word, text, nodes, first in _paths(batches)
                      for i, at in enumerate(range(len(text) // 2, len(text)))), schema)
 
