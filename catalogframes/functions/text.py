@@ -11,19 +11,14 @@ from pyspark.sql import functions as F
 def _accent_table() -> tuple[str, str]:
     """Latin letters with diacritics and their ASCII base letters.
 
-    Built by rule from Unicode decomposition (NFKD) over the Latin-1 Supplement and Latin
-    Extended-A/B blocks: a character folds to its base when the decomposition is one ASCII
-    character followed only by combining marks.
+    Built by rule from canonical decomposition over the blocks that hold such letters: a
+    letter folds to its base when it is one ASCII letter followed only by combining marks.
     """
     src, dst = [], []
-    for code in range(0x00A0, 0x0250):
-        ch = chr(code)
-        decomposed = unicodedata.normalize("NFKD", ch)
-        base = decomposed[:1]
-        rest = decomposed[1:]
-        if (len(decomposed) >= 1 and base.isascii() and decomposed != ch
-                and all(unicodedata.combining(c) for c in rest)):
-            src.append(ch)
+    for code in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
+        base, *marks = unicodedata.normalize("NFD", chr(code))
+        if marks and base.isascii() and base.isalpha() and all(unicodedata.combining(c) for c in marks):
+            src.append(chr(code))
             dst.append(base)
     return "".join(src), "".join(dst)
 

@@ -250,7 +250,7 @@ def export_records(dumps: DataFrame, site_url: str, test_urls: Iterable[str],
         field("contact_points", type_="array<struct<name string, email string>>").alias("contact_points"),
         F.transform(field("groups", type_="array<struct<name string>>"), lambda g: g["name"]).alias("groups"),
         field("language", type_="array<string>").alias("language"),
-        _top_or_extra("frequency", "accrual_periodicity").alias("frequency"),
+        _top_or_extra("frequency").alias("frequency"),
         field("temporals", type_="array<struct<start_date string, end_date string>>").alias("temporals"),
         relations.alias("relations"),
         field("qualified_relations", type_="array<struct<relation string, had_role string>>")
@@ -566,13 +566,20 @@ def export_dcat_by_package(records: DataFrame, cw: Crosswalks) -> DataFrame:
 
 
 def schemaorg_coverage(temporals: Column) -> Column:
-    """temporalCoverage of the first period: 'start/end', or the single bound's date part."""
+    """temporalCoverage of the first period: 'start/end', or the single bound.
+
+    Of a single bound that starts with a date only the date stays; other text is kept as written.
+    """
     first = F.get(temporals, 0)
     start = F.coalesce(first["start_date"], F.lit(""))
     end = F.coalesce(first["end_date"], F.lit(""))
+
+    def date_part(bound: Column) -> Column:
+        return F.when(bound.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.substring(bound, 1, 10)).otherwise(bound)
+
     return (F.when((start != "") & (end != ""), F.concat(start, F.lit("/"), end))
-            .when(start != "", F.substring(start, 1, 10))
-            .when(end != "", F.substring(end, 1, 10)))
+            .when(start != "", date_part(start))
+            .when(end != "", date_part(end)))
 
 
 def schemaorg_field_arrays() -> list[Column]:

@@ -28,10 +28,10 @@ def as_written(graph: DataFrame) -> DataFrame:
                         lang.alias("lang"), datatype.alias("datatype"))
 
 
-def roundtrip_report(graph: DataFrame, decoded: DataFrame) -> DataFrame:
-    """One row comparing the distinct statements of ``graph`` with the decoded lines.
+def roundtrip_report(graph: DataFrame, decoded: DataFrame, refused: DataFrame) -> DataFrame:
+    """One row comparing the distinct statements of ``graph`` with what its files hold.
 
-    ``decoded`` is ``read_ntriples`` output.  Columns: exported (distinct statements),
+    ``decoded`` and ``refused`` are ``read_ntriples`` output.  Columns: exported (distinct statements),
     written_lines, decoded (lines that gave a statement), rejected_lines, missing (exported
     but not read back), extra (read back but not exported), repeated (statements on more
     than one line).  A faithful round trip has missing, extra, repeated and rejected_lines 0.
@@ -40,7 +40,9 @@ def roundtrip_report(graph: DataFrame, decoded: DataFrame) -> DataFrame:
     exported = as_written(graph).select("s", "p", "o", "o_kind", *lit_or_none,
                                         F.lit(1).alias("side"), F.lit(False).alias("refused"))
     read_back = decoded.select("s", "p", "o", "o_kind", *lit_or_none,
-                               F.lit(2).alias("side"), F.col("error").isNotNull().alias("refused"))
+                               F.lit(2).alias("side"), F.lit(False).alias("refused"))
+    none = [F.lit(None).cast("string").alias(c) for c in TERMS]
+    read_back = read_back.unionByName(refused.select(*none, F.lit(2).alias("side"), F.lit(True).alias("refused")))
     per_statement = (exported.unionByName(read_back).groupBy(*TERMS).agg(
         F.count(F.when(F.col("side") == 1, 1)).alias("n_exported"),
         F.count(F.when((F.col("side") == 2) & ~F.col("refused"), 1)).alias("n_read"),

@@ -84,24 +84,21 @@ def pages_without_datasets(statements: DataFrame, parsed_pages: DataFrame) -> Da
 
 
 def stopped_runs(statements: DataFrame, parsed_pages: DataFrame) -> DataFrame:
-    """``(source_id, run_id, stop_page)``: runs with a page that parses but lists no dataset."""
-    return (pages_without_datasets(statements, parsed_pages)
-            .groupBy("source_id", "run_id").agg(F.min("page_no").alias("stop_page")))
+    """``(source_id, run_id)``: runs with a page that parses but lists no dataset."""
+    return pages_without_datasets(statements, parsed_pages).select("source_id", "run_id").distinct()
 
 
 def harvestable_pages(statements: DataFrame, parsed_pages: DataFrame, configs: DataFrame,
                       stops: DataFrame | None = None) -> DataFrame:
-    """Parsed pages whose source configuration is valid and whose run has not stopped before them.
+    """Parsed pages whose source configuration is valid and whose run has not stopped.
 
-    A run stops at its first page that parses but lists no dataset; later pages of that run
-    are skipped.  ``stops`` names the stopped runs when they are known from more than these pages.
+    A run stops at a page that parses but lists no dataset, and then none of its pages counts.
+    ``stops`` names the stopped runs when they are known from more than these pages.
     """
     stops = stopped_runs(statements, parsed_pages) if stops is None else stops
     valid = configs.where(F.col("valid")).select("source_id")
     return (parsed_pages.join(valid, "source_id", "left_semi")
-            .join(stops, ["source_id", "run_id"], "left")
-            .where(F.col("stop_page").isNull() | (F.col("page_no") <= F.col("stop_page")))
-            .drop("stop_page"))
+            .join(stops, ["source_id", "run_id"], "left_anti"))
 
 
 # ----------------------------------------------------------------------------- incoming
@@ -420,8 +417,9 @@ def harvest(inp: HarvestInputs) -> dict:
     node, fetched_at), ``changes`` (run_id, object_id, user_id, activity_type, message, plus the
     source_id and fetched_at of the page that produced the event),
     ``rejects`` (source_id, run_id, doc_id, identifier, reason, detail), ``records`` (what
-    reconciliation knows of every created or updated package) and ``full_records``, a function
-    that imports all fields of every incoming dataset node, for those who need them.
+    reconciliation knows of every created or updated package), ``runs`` (the ``run_id`` of every
+    run looked at) and ``full_records``, a function that imports all fields of the pages that
+    ``records`` come from, for those who need them.
     """
     inc = prepare_incoming(inp)
     winners = winning_nodes(inc.datasets)
@@ -464,5 +462,6 @@ def harvest(inp: HarvestInputs) -> dict:
                                F.col("owner_error").alias("reason"), F.col("org_name").alias("detail")))
     records = acc.where(F.col("action").isin("created", "updated"))
     return {"actions": actions, "changes": events, "rejects": dataset_rejects, "records": records,
-            "full_records": lambda: import_catalog(inp.statements, inp.crosswalks, ORGANIZATION_BASE),
-            "resources": res, "incoming": inc.datasets, "configs": inc.configs, "pages": inc.pages}
+            "full_records": lambda: import_catalog(
+                inp.statements.join(records.select("doc_id").distinct(), "doc_id", "left_semi"), inp.crosswalks, ORGANIZATION_BASE),
+            "runs": inp.parsed_pages.select("run_id").distinct(), "resources": res, "incoming": inc.datasets, "configs": inc.configs, "pages": inc.pages}

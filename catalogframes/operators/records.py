@@ -96,7 +96,12 @@ def stored_packages(dumps: DataFrame, active_only: bool = True) -> DataFrame:
     Columns: package_id, revision_at, source_id, identifier, guid (the 'guid' extra), name,
     owner_org, state, url, modified, resources array<RESOURCE>, doc (the body as VARIANT).
     """
-    latest = parse_bodies(latest_package_revisions(dumps)).where(F.col("doc").isNotNull())
+    return typed_packages(latest_package_revisions(dumps), active_only)
+
+
+def typed_packages(latest: DataFrame, active_only: bool = True) -> DataFrame:
+    """As ``stored_packages``, of packages whose latest revisions are known."""
+    latest = parse_bodies(latest).where(F.col("doc").isNotNull())
     extras = field("extras", type_="array<struct<key string, value string>>")
     guid = F.get(F.transform(F.filter(extras, lambda e: e["key"] == "guid"), lambda e: e["value"]), 0)
     out = latest.select(

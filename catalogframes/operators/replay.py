@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogframes.namespaces import ORGANIZATION_BASE
@@ -108,11 +108,12 @@ def _change_events(accepted: DataFrame, resources: DataFrame, stored: DataFrame)
         F.lit(H.CHANGED_PACKAGE).alias("activity_type"), "message", "source_id", "fetched_at")
 
 
-def replay(inp: H.HarvestInputs, pages: DataFrame) -> dict:
+def replay(inp: H.HarvestInputs, pages: DataFrame, every_version: bool = False) -> dict:
     """What the runs over ``pages`` leave behind, in the form that ``catalog.write_harvest`` takes.
 
     A run that stops contributes nothing.  ``records`` has the dataset that each created or
-    updated package ends up with, and ``full`` all fields of these datasets.
+    updated package ends up with, and ``full`` all fields of these datasets, or with
+    ``every_version`` of all datasets that the runs ``accepted``.
     """
     stopped = H.stopped_runs(inp.statements, inp.parsed_pages)
     inp = replace(inp, parsed_pages=inp.parsed_pages.join(stopped, ["source_id", "run_id"], "left_anti"))
@@ -130,7 +131,7 @@ def replay(inp: H.HarvestInputs, pages: DataFrame) -> dict:
         accepted.join(last, ["doc_id", "node"]).join(touched, "package_id", "left")
         .withColumn("action", F.when(F.col("stored"), F.lit("updated")).otherwise(F.lit("created")))
         .withColumn("changed", F.coalesce("changed", F.lit(False))), "final-records")
-    statements = inp.statements.join(records.select("doc_id").distinct(), "doc_id", "left_semi")
+    statements = inp.statements.join((accepted if every_version else records).select("doc_id").distinct(), "doc_id", "left_semi")
     full = materialize(import_catalog(statements, inp.crosswalks, ORGANIZATION_BASE), "full-records")
 
     barred = events.join(accepted.select("doc_id", "node"), ["doc_id", "node"], "left_anti")
@@ -140,13 +141,43 @@ def replay(inp: H.HarvestInputs, pages: DataFrame) -> dict:
                .unionByName(barred.select(*reject, F.lit("excluded").alias("reason"), F.col("guid").alias("detail"))))
     return {"actions": records.select("source_id", "guid", "action", "package_id", "changed", "run_id", "doc_id", "node", "fetched_at"),
             "changes": changes, "rejects": rejects, "records": records, "full": full, "full_records": lambda: full,
-            "resources": resources}
+            "resources": resources, "accepted": accepted, "runs": starts.select("run_id").distinct()}
+
+
+#: What ``final_records`` and ``package_versions`` know of a dataset.
+RECORD = ["url", "title", "description", "keywords", "groups", "publisher_url", "issued", "modified", "licenses", "formats"]
+
+
+def _with_record(datasets: DataFrame, full: DataFrame) -> DataFrame:
+    """``datasets`` (``doc_id``, ``node``) with the fields of ``RECORD``."""
+    taken = full.select("doc_id", "node", "url", "title", "description", "keywords", "groups",
+                        F.col("publisher.url").alias("publisher_url"), "issued", "modified",
+                        F.transform("resources", lambda r: r["license"]).alias("licenses"),
+                        F.transform("resources", lambda r: r["format"]).alias("formats"))
+    return datasets.join(taken, ["doc_id", "node"])
 
 
 def final_records(out: dict) -> DataFrame:
     """The record of each created or updated package after the last run."""
-    return out["records"].select("doc_id", "node", "guid", "package_id").join(out["full"], ["doc_id", "node"]).select(
-        "guid", "package_id", "url", "title", "description", "keywords", "groups",
-        F.col("publisher.url").alias("publisher_url"), "issued", "modified",
-        F.transform("resources", lambda r: r["license"]).alias("licenses"),
-        F.transform("resources", lambda r: r["format"]).alias("formats"))
+    return _with_record(out["records"].select("doc_id", "node", "guid", "package_id"), out["full"]).select("guid", "package_id", *RECORD)
+
+
+def package_versions(out: dict) -> DataFrame:
+    """Every version of each package, from ``replay`` with ``every_version``.
+
+    ``changed_fields`` names the fields of ``RECORD`` that differ from the version before.  A
+    package has at most one version a run, so a window over its versions stays small.
+    """
+    rows = _with_record(out["accepted"].select("doc_id", "node", "guid", "package_id", "stored", *RUN), out["full"])
+    maps = ("title", "description", "keywords")
+    marks = [F.xxhash64(F.to_json(F.struct(F.array_sort(F.map_entries(c)) if c in maps else F.col(c)))).alias(c) for c in RECORD]
+    of_package = Window.partitionBy("package_id").orderBy(*RUN)
+    rows = rows.withColumn("marks", F.struct(*marks)).select(
+        "*", F.row_number().over(of_package).cast("long").alias("version"), F.lag("marks").over(of_package).alias("before"),
+        F.lead("run_start").over(of_package).alias("valid_to"))
+    changed = F.filter(F.array(*[F.when(F.col("before")[c] != F.col("marks")[c], F.lit(c)) for c in sorted(RECORD)]), lambda c: c.isNotNull())
+    return rows.select(
+        "source_id", "run_id", "guid", "package_id",
+        F.when(F.col("stored") | (F.col("version") > 1), F.lit("updated")).otherwise(F.lit("created")).alias("action"), "version",
+        F.col("run_start").alias("valid_from"), "valid_to", "title", "modified",
+        F.when(F.col("version") > 1, changed).alias("changed_fields"))

@@ -175,7 +175,7 @@ def export_graph_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     graph = materialize(export_dcat_graph(spark, base_dir), "exported-graph")
     path = new_scratch_path(spark, "roundtrip-ntriples")
     write_ntriples(graph, path)
-    return roundtrip_report(graph, read_ntriples(spark, path))
+    return roundtrip_report(graph, *read_ntriples(spark, path))
 
 
 
@@ -281,8 +281,7 @@ first_period AS (
   FROM periods WHERE len(ts) > 0)
 SELECT package_id,
   CASE WHEN start_date <> '' AND end_date <> '' THEN start_date || '/' || end_date
-       WHEN start_date <> '' THEN left(start_date, 10)
-       ELSE left(end_date, 10) END AS coverage
+       ELSE regexp_replace(start_date || end_date, '^([0-9]{4}-[0-9]{2}-[0-9]{2}).*$', '\1', 's') END AS coverage
 FROM first_period WHERE start_date <> '' OR end_date <> ''
 """
 

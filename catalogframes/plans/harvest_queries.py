@@ -190,6 +190,31 @@ def replay_harvest_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return final_records(out)
 
 
+def catalog_versions_by_run(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Every version of each package that the runs wrote, with the time for which it held.
+
+    ``target``, a new scratch folder unless named, then holds the catalog as a
+    ``CatalogHistory``: step n is what run n wrote, and ``runs`` tells which run that was.
+    """
+    from catalogframes.operators.catalog import package_bodies, resource_ids
+    from catalogframes.operators.history import CatalogHistory
+    from catalogframes.operators.replay import RUN, package_versions, replay
+    from catalogframes.operators.sequences import numbered
+
+    inp = harvest_inputs(spark, base_dir)
+    out = replay(inp, table(spark, base_dir, "source_pages"), every_version=True)
+    target = target or new_scratch_path(spark, "catalog-history")
+    runs = _written(numbered(out["accepted"].select(*RUN).distinct(), RUN, "step"), target, "runs")
+    ids = resource_ids(out["accepted"].withColumn("action", F.when(F.col("stored"), F.lit("updated"))), out["resources"],
+                       H.stored_resources(inp.stored))
+    bodies = package_bodies(out["accepted"], out["full"], ids, inp.stored)
+    history = CatalogHistory(spark, target)
+    history.start(R.latest_package_revisions(table(spark, base_dir, "package_dumps")))
+    history.add(bodies.join(runs.drop("run_start"), ["source_id", "run_id"]))
+    history.compact(runs.count() - 1)
+    return _written(package_versions(out), target, "versions")
+
+
 def log_change_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change events of the batch harvest, written to a table partitioned by run and read back."""
     from catalogframes.operators.catalog import write_harvest

@@ -33,6 +33,12 @@ EDITED_PACKAGES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+PACKAGE_ARCHIVE = EDITED_PACKAGES
+
+STATEMENT_LINES = T.StructType([
+    T.StructField("line_id", T.LongType()), T.StructField("file", T.StringType()), T.StructField("line", T.StringType()),
+])
+
 HARVEST_SOURCES = T.StructType([
     T.StructField("source_id", T.StringType()), T.StructField("title", T.StringType()),
     T.StructField("url", T.StringType()), T.StructField("owner_org", T.StringType()),
@@ -57,6 +63,8 @@ SCHEMAS = {
     "triples": TRIPLES,
     "package_dumps": PACKAGE_DUMPS,
     "edited_packages": EDITED_PACKAGES,
+    "package_archive": PACKAGE_ARCHIVE,
+    "statement_lines": STATEMENT_LINES,
     "harvest_sources": HARVEST_SOURCES,
     "organizations": ORGANIZATIONS,
     "vocab_docs": VOCAB_DOCS,

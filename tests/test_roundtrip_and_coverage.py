@@ -39,7 +39,7 @@ def test_roundtrip_of_odd_statements_is_exact(spark):
     graph = spark.createDataFrame(ODD_GRAPH, GRAPH_SCHEMA)
     path = os.path.join(_scratch(), "nt")
     write_ntriples(graph, path)
-    report = roundtrip_report(graph, read_ntriples(spark, path)).collect()[0].asDict()
+    report = roundtrip_report(graph, *read_ntriples(spark, path)).collect()[0].asDict()
     distinct = len(set(ODD_GRAPH))
     assert report == {"exported": distinct, "written_lines": distinct, "decoded": distinct, "rejected_lines": 0,
                       "missing": 0, "extra": 0, "repeated": 0}
@@ -56,7 +56,7 @@ def test_roundtrip_reports_lost_repeated_and_broken_lines(spark):
     with open(os.path.join(damaged, "part-0.txt"), "w", encoding="utf-8") as fh:
         extra = '<http://ex.org/d/9> <http://purl.org/dc/terms/title> "not exported" .'
         fh.write("\n".join(lines[1:] + [lines[1], extra, "<http://ex.org/broken> ."]) + "\n")
-    report = roundtrip_report(graph, read_ntriples(spark, damaged)).collect()[0].asDict()
+    report = roundtrip_report(graph, *read_ntriples(spark, damaged)).collect()[0].asDict()
     distinct = len(set(ODD_GRAPH))
     assert report == {"exported": distinct, "written_lines": distinct + 2, "decoded": distinct + 1,
                       "rejected_lines": 1, "missing": 1, "extra": 1, "repeated": 1}
@@ -66,9 +66,9 @@ def test_read_ntriples_keeps_terms(spark, tmp_path):
     path = tmp_path / "one.nt"
     path.write_text('# a comment\n\n<http://ex.org/s> <http://ex.org/p> "v"@DE .\n_:x <http://ex.org/p> <http://ex.org/o> .\n',
                     encoding="utf-8")
-    rows = sorted(tuple(r) for r in read_ntriples(spark, str(path)).drop("line").collect())
-    assert rows == [("_:x", "http://ex.org/p", "http://ex.org/o", "iri", None, None, None),
-                    ("http://ex.org/s", "http://ex.org/p", "v", "literal", "de", None, None)]
+    rows = sorted(tuple(r) for r in read_ntriples(spark, str(path))[0].collect())
+    assert rows == [("_:x", "http://ex.org/p", "http://ex.org/o", "iri", None, None),
+                    ("http://ex.org/s", "http://ex.org/p", "v", "literal", "de", None)]
 
 
 def _license_keys(spark, sf_small):

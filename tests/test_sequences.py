@@ -36,6 +36,15 @@ def test_with_previous_equals_a_window_over_each_key(spark):
                       key=repr) == want
 
 
+def test_large_table_with_columns_that_are_not_needed(spark):
+    rows = spark.range(500_000).selectExpr(
+        "if(id % 3 = 0, 'hot', concat('k', id % 9000)) AS key", "xxhash64(id) AS t", "id AS v", "repeat(md5(string(id)), 3) AS more")
+    found = with_previous(rows.repartition(7), "key", ["t"], ["v"])
+    w = Window.partitionBy("key").orderBy("t")
+    wrong = found.withColumn("want", F.lag("v").over(w)).where(~F.col("want").eqNullSafe(F.col("prev_v")))
+    assert found.count() == 500_000 and wrong.count() == 0
+
+
 def test_hot_key_is_split_over_several_chunks(spark):
     df = spark.createDataFrame(_rows(), "key string, t int, tie string, v int")
     ranged = df.repartitionByRange(8, "key", "t", "tie").withColumn("chunk", F.spark_partition_id())
