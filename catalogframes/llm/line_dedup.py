@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalogframes.llm.text import BLANKS, ascii_lower
+from catalogframes.llm.text import BLANKS, ascii_lower, free_prefix
 from catalogframes.session import materialize
 
 #: A bitmap is a list of 64-bit words; words without a set bit are only counted (``skip``).
@@ -113,16 +113,17 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
     NULL text becomes the empty text, and a text whose lines all go becomes empty too.
     Other columns stay as they are, but for any of the two names above, which are replaced.
     """
+    p = free_prefix(docs)
     maps = line_bitmaps(docs, min_chars, min_docs).select(
-        F.col("doc_id").alias("_kept_id"), F.col("version").alias("_kept_version"), F.col("n_dropped").alias("_kept_n"),
-        F.col("dropped").alias("_kept_map"))
-    kept = F.filter(F.zip_with(lines_of(F.col("text")), bitmap_flags(F.col("_kept_map")),
+        F.col("doc_id").alias(f"{p}id"), F.col("version").alias(f"{p}version"), F.col("n_dropped").alias(f"{p}n"),
+        F.col("dropped").alias(f"{p}map"))
+    kept = F.filter(F.zip_with(lines_of(F.col("text")), bitmap_flags(F.col(f"{p}map")),
                                lambda line, gone: F.when(~F.coalesce(gone, F.lit(False)), line)),
                     lambda line: line.isNotNull())
     rest = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
-    joined = docs.join(maps, F.col("doc_id").eqNullSafe(F.col("_kept_id"))
-                       & (F.xxhash64("text") == F.col("_kept_version")), "left")
+    joined = docs.join(maps, F.col("doc_id").eqNullSafe(F.col(f"{p}id"))
+                       & (F.xxhash64("text") == F.col(f"{p}version")), "left")
     return joined.select(
-        *rest, F.when(F.col("_kept_n").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n")).alias("text"),
+        *rest, F.when(F.col(f"{p}n").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n")).alias("text"),
         F.size(lines_of(F.col("text"))).cast("long").alias("n_lines"),
-        F.coalesce("_kept_n", F.lit(0)).cast("long").alias("n_dropped"))
+        F.coalesce(f"{p}n", F.lit(0)).cast("long").alias("n_dropped"))

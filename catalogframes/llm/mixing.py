@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalogframes.llm.text import word_count
+from catalogframes.llm.text import free_prefix, word_count
 from catalogframes.session import materialize
 
 #: Relative weights are rounded to this many steps, so a source has few distinct ones.
@@ -133,9 +133,10 @@ def take_mix(docs: DataFrame, **settings) -> DataFrame:
 
     ``copy`` numbers them from 1 and replaces a column of that name.
     """
+    p = free_prefix(docs)
     mix = mix_sources(docs, **settings).where(F.col("copies") > 0).select(
-        F.col("doc_id").alias("_mix_id"), F.col("version").alias("_mix_version"), "copies").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_mix_id")) & (F.xxhash64("text") == F.col("_mix_version"))
+        F.col("doc_id").alias(f"{p}id"), F.col("version").alias(f"{p}version"), F.col("copies").alias(f"{p}copies")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col(f"{p}id")) & (F.xxhash64("text") == F.col(f"{p}version"))
     rest = [c for c in docs.columns if c != "copy"]
-    return docs.join(mix.withColumnRenamed("copies", "_mix_copies"), same).select(
-        *rest, F.explode(F.sequence(F.lit(1), F.col("_mix_copies"))).alias("copy"))
+    return docs.join(mix, same).select(
+        *rest, F.explode(F.sequence(F.lit(1), F.col(f"{p}copies"))).alias("copy"))

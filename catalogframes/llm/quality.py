@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from catalogframes.llm.text import map_batches
 from catalogframes.session import materialize, ship_package
 
-BUCKETS = 1 << 12
+BUCKETS = 1 << 14
 NGRAMS = (2, 3, 4)
 #: Words whose features a task remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
@@ -65,11 +65,12 @@ class QualityModel:
 
 
 def _bag(text: str | None) -> bytes:
-    """A text's mean feature vector as 16-bit floats."""
+    """The features of a text, as 16-bit buckets followed by their shares as 16-bit floats."""
     words = (text or "").split()
-    counts = np.bincount(word_features(words)[0], minlength=BUCKETS).astype(np.float32) if words else np.zeros(BUCKETS, np.float32)
+    counts = np.bincount(word_features(words)[0], minlength=BUCKETS) if words else np.zeros(BUCKETS, np.int64)
     counts[REPEAT] = repeats(words)
-    return (counts / max(1.0, counts.sum()) * BUCKETS).astype(np.float16).tobytes()
+    held = np.flatnonzero(counts)
+    return held.astype(np.uint16).tobytes() + (counts[held] / max(1, counts.sum()) * BUCKETS).astype(np.float16).tobytes()
 
 
 def train(docs: DataFrame, labels: DataFrame, rows_per_label: int = 1000, dimensions: int = 8, steps: int = 1500,
@@ -83,7 +84,7 @@ def train(docs: DataFrame, labels: DataFrame, rows_per_label: int = 1000, dimens
     """
     ship_package(docs.sparkSession)
     marks = (docs.select("doc_id").join(labels.where("quality in (0, 1)").select("doc_id", F.col("quality").alias("label")), "doc_id")
-             .dropDuplicates(["doc_id"]))
+             .groupBy("doc_id").agg(F.min("label").alias("label")))
     marks = materialize(marks, "labelled-documents")
     counts = {r.label: r["count"] for r in marks.groupBy("label").count().collect()}
     if not counts:
@@ -93,30 +94,33 @@ def train(docs: DataFrame, labels: DataFrame, rows_per_label: int = 1000, dimens
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         bags = pa.array([_bag(t.as_py()) for t in batch.column("text")], pa.binary())
-        return pa.RecordBatch.from_arrays([bags, batch.column("label").cast(pa.int32())], ["bag", "label"])
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), bags, batch.column("label").cast(pa.int32())], ["doc_id", "bag", "label"])
 
     sample = F.broadcast(reduce(DataFrame.unionByName, some))
-    texts = docs.select("doc_id", "text").join(sample, "doc_id").dropDuplicates(["doc_id"]).select("text", "label")
-    found = map_batches(texts, run, "bag binary, label int").toArrow()
-    x = np.stack([np.frombuffer(b.as_py(), dtype=np.float16) for b in found["bag"]])
-    y = found["label"].to_numpy()
+    texts = docs.select("doc_id", "text").join(sample, "doc_id").select(F.col("doc_id").cast("string"), "text", "label")
+    # Rows come in no fixed order, and an id may have several texts.
+    found = sorted({(r["doc_id"], r["bag"], r["label"]) for r in map_batches(texts, run, "doc_id string, bag binary, label int").toArrow().to_pylist()})
+    found = [row for row, before in zip(found, [(None,), *found]) if row[0] != before[0]]
+    x = [(np.frombuffer(b, np.uint16, len(b) // 4), np.frombuffer(b, np.float16, offset=len(b) // 2)) for _, b, _ in found]
+    y = np.array([label for *_, label in found])
     share = np.array([counts.get(k, 0) for k in (0, 1)]) / sum(counts.values())
     weight = (share / np.maximum(np.bincount(y, minlength=2), 1) * len(y))[y]
     return fit(x, y, weight, dimensions, steps, rate, seed)
 
 
-def fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray, dimensions: int, steps: int, rate: float, seed: int) -> QualityModel:
-    """Gradient descent on feature vectors and softmax over rows of mean features."""
+def fit(x: list[tuple[np.ndarray, np.ndarray]], y: np.ndarray, weight: np.ndarray, dimensions: int, steps: int, rate: float, seed: int) -> QualityModel:
+    """Gradient descent on feature vectors and softmax; ``x`` has the buckets and shares of each row's features."""
     random = np.random.default_rng(seed)
-    order = np.lexsort(x[:, :64].T)  # rows come in no fixed order
-    x, y, weight = x[order], y[order], weight[order]
     vectors = random.normal(0, 0.1 / np.sqrt(dimensions), (BUCKETS, dimensions)).astype(np.float32)
     out = random.normal(0, 0.5, (dimensions, 2)).astype(np.float32)
     bias = np.zeros(2, dtype=np.float32)
     for step in range(steps):
         rows = random.integers(len(y), size=32)
         pace = np.float32(rate * (1 - step / steps))
-        mean = x[rows].astype(np.float32) / np.float32(np.sqrt(BUCKETS))
+        mean = np.zeros((len(rows), BUCKETS), dtype=np.float32)
+        for own, row in zip(mean, rows):
+            own[x[row][0]] = x[row][1]
+        mean /= np.float32(np.sqrt(BUCKETS))
         hidden = mean @ vectors
         scores = hidden @ out + bias
         chance = np.exp(scores - scores.max(axis=1, keepdims=True))
@@ -165,17 +169,17 @@ class Scorer:
         return 1 / (1 + np.exp(-np.clip(logits, -500, 500)))
 
 
-def score(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with ``score``, the chance of label 1 from 0 to 1.
+def score(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
+    """``docs`` with ``column``, the chance of label 1 from 0 to 1.
 
     Only the text counts.  A text that is NULL, empty or blank has the score of the
-    labels' shares alone.  Repeated rows have equal scores; a column named ``score`` is
+    labels' shares alone.  Repeated rows have equal scores; a column of that name is
     replaced.
     """
     spark = docs.sparkSession
     ship_package(spark)
     sent = spark.sparkContext.broadcast(model)
-    docs = docs.withColumn("score", F.lit(0.0))
+    docs = docs.withColumn(column, F.lit(0.0))
 
     def run(batches):
         scorer = Scorer(sent.value)
@@ -183,7 +187,7 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
             for start in range(0, max(1, batch.num_rows), 256):
                 some = batch.slice(start, 256)
                 found = pa.array(scorer.scores(some.column("text").to_pylist()))
-                yield pa.RecordBatch.from_arrays([found if f.name == "score" else some.column(f.name) for f in some.schema], schema=some.schema)
+                yield pa.RecordBatch.from_arrays([found if f.name == column else some.column(f.name) for f in some.schema], schema=some.schema)
 
     return docs.mapInArrow(run, docs.schema)
 

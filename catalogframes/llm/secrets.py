@@ -125,28 +125,29 @@ class SecretForest:
         random = np.random.default_rng(seed)
         self.words = Words(rows, labels)
         x = np.array([self.words.features(*row) for row in rows])
-        picks = (random.integers(len(labels), size=len(labels)) for _ in range(trees))
+        picks = (random.integers(len(labels), size=len(labels)) for _ in range(trees if rows else 0))
         self.trees = [grow(x[p], labels[p], random, depth) for p in picks]
 
     def score(self, path: str, before: str, candidate: str, after: str) -> float:
         row = self.words.features(path, before, candidate, after)
-        return sum(chance(tree, row) for tree in self.trees) / len(self.trees)
+        return sum(chance(tree, row) for tree in self.trees) / max(1, len(self.trees))
 
 
 def train(findings: DataFrame, max_rows: int = 4000, trees: int = 40, depth: int = 8, seed: int = 42) -> SecretForest:
     """Learns from ``findings``: ``path``, ``before``, ``candidate``, ``after`` and ``is_secret``.
 
     At most ``max_rows`` are taken, in the order of a hash.  NULL texts count as empty; rows
-    without a candidate or label are left out, and at least one must be left.
+    without a candidate or label are left out.  If none is left, every score is 0.
     """
+    texts = {c: F.substring(c, 1, 4 * NEAR) for c in ("path", "candidate", "after")} | {"before": F.right("before", F.lit(4 * NEAR))}
     some = findings.where("candidate <> '' AND is_secret IS NOT NULL").select(
-        *[F.coalesce(F.substring(c, 1, 4 * NEAR), F.lit("")).alias(c) for c in ("path", "before", "candidate", "after")],
+        *[F.coalesce(texts[c], F.lit("")).alias(c) for c in ("path", "before", "candidate", "after")],
         F.col("is_secret").cast("int").alias("label"))
     # Only about twice as many as are taken get sorted, however many there are.
     mark, few = F.xxhash64(F.lit(seed), "candidate", "before"), min(1.0, (2 * max_rows + 100) / max(1, some.count()))
     few = some.where(F.shiftrightunsigned(mark, 33) <= int(few * (1 << 31)))
     rows = few.orderBy(F.shiftrightunsigned(mark, 33), mark, "label", "path", "after").limit(max_rows).collect()
-    return SecretForest([tuple(r)[:4] for r in rows], np.array([r.label for r in rows]), trees, depth, seed)
+    return SecretForest([tuple(r)[:4] for r in rows], np.array([r.label for r in rows], dtype=np.int64), trees, depth, seed)
 
 
 def find_secrets(docs: DataFrame, forest: SecretForest, path: Column | None = None, threshold: float = 0.5) -> DataFrame:

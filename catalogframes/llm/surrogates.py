@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogframes.llm.text import map_batches
+from catalogframes.llm.text import free_prefix, map_batches
 from catalogframes.session import materialize, ship_package
 
 #: Given names by script and gender: they tell a name in a text, and surrogates come from them.
@@ -116,7 +116,7 @@ def _names(text: str) -> Iterator[tuple[int, int, str, str]]:
 
 
 def invent(key: bytes, kind: str, entity: str, attempt: int) -> str:
-    """The surrogate of an entity; later attempts give others, from ever larger pools for names."""
+    """The surrogate of an entity; later attempts give others, from ever larger pools."""
     noise = int.from_bytes(blake2b(f"{kind}\0{entity}\0{attempt}".encode(), key=key, digest_size=64).digest(), "big")
 
     def draw(n: int) -> int:
@@ -130,12 +130,15 @@ def invent(key: bytes, kind: str, entity: str, attempt: int) -> str:
         user = "".join(digits[draw(10)] if c.isdigit() else letters[draw(26)] if c.isalpha() else c for c in user[:24])
         return f"{user}@{''.join(letters[draw(26)] for _ in range(6))}.example.com"
     if kind == "ip":
-        return f"10.{draw(256)}.{draw(256)}.{draw(256)}"
+        # Private addresses, then reserved ones, then those kept for documentation.
+        if attempt < 16:
+            return f"{10 if attempt < 8 else 240 + draw(15)}.{draw(256)}.{draw(256)}.{draw(256)}"
+        return "2001:db8:" + ":".join(f"{draw(1 << 16):x}" for _ in range(6))
     if kind in ("card", "phone"):
         # The first digit, with the next one after a zero, tells a phone number; many collisions free them.
         first = 0 if attempt >= 32 else 2 if entity[0] == "0" else 1
         kept = 1 if kind == "card" else max(first, len(entity) - 9)
-        made = entity[:kept] + "".join(digits[draw(10)] for _ in entity[kept:])
+        made = entity[:kept] + "".join(digits[draw(10)] for _ in range(len(entity) - kept + attempt // 48))
         if kind == "card" and _luhn(entity) == 0:
             made = made[:-1] + "0"
             made = made[:-1] + str(-_luhn(made) % 10)
@@ -155,7 +158,7 @@ def dress(mention: str, kind: str, surrogate: str) -> str:
     """``surrogate`` in the grouping or letter case of ``mention``."""
     if kind in ("card", "phone"):
         digits = iter(surrogate)
-        return "".join(next(digits) if c.isdigit() else c for c in mention)
+        return "".join([next(digits) if c.isdigit() else c for c in mention] + list(digits))
     if mention.isupper():
         return surrogate.upper()
     return surrogate if kind in ("email", "ip") or mention.islower() else surrogate.title()
@@ -194,23 +197,25 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     repeated rows are replaced alike.  Other columns stay; ``n_replaced`` is replaced.
     """
     ship_package(docs.sparkSession)
-    docs = docs.drop("n_replaced", "_found").withColumn("_found", F.array().cast("array<struct<start:int,end:int,kind:string,entity:string>>"))
+    p = free_prefix(docs)
+    places_, row_, given_ = f"{p}found", f"{p}row", f"{p}given"
+    docs = docs.drop("n_replaced").withColumn(places_, F.array().cast("array<struct<start:int,end:int,kind:string,entity:string>>"))
 
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [[dict(zip(("start", "end", "kind", "entity"), m)) for m in mentions(t or "")] for t in batch.column("text").to_pylist()]
-        at = batch.schema.get_field_index("_found")
+        at = batch.schema.get_field_index(places_)
         return batch.set_column(at, batch.schema.field(at), pa.array(found, batch.schema.field(at).type))
 
     found = map_batches(docs, find, docs.schema)
-    some = materialize(found.where(F.size("_found") > 0).withColumn("_row", F.expr("uuid()")), "personal-data")
-    named = some.select("_row", F.explode("_found").alias("m")).select("_row", "m.kind", "m.entity").distinct()
+    some = materialize(found.where(F.size(places_) > 0).withColumn(row_, F.expr("uuid()")), "personal-data")
+    named = some.select(row_, F.explode(places_).alias("m")).select(row_, "m.kind", "m.entity").distinct()
     given = assign(materialize(named.select("kind", "entity").distinct(), "entities"), key)
-    own = (named.join(given, ["kind", "entity"]).groupBy("_row")
-           .agg(F.collect_list(F.struct("kind", "entity", "surrogate")).alias("_given")))
+    own = (named.join(given, ["kind", "entity"]).groupBy(row_)
+           .agg(F.collect_list(F.struct("kind", "entity", "surrogate")).alias(given_)))
 
     def put(batch: pa.RecordBatch) -> pa.RecordBatch:
         out = []
-        for text, places, pairs in zip(*(batch.column(c).to_pylist() for c in ("text", "_found", "_given"))):
+        for text, places, pairs in zip(*(batch.column(c).to_pylist() for c in ("text", places_, given_))):
             surrogate, pieces, end = {(p["kind"], p["entity"]): p["surrogate"] for p in pairs}, [], 0
             for m in sorted(places, key=lambda m: m["start"]):
                 if m["start"] >= end:
@@ -220,7 +225,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         at = batch.schema.get_field_index("text")
         return batch.set_column(at, batch.schema.field(at), pa.array(out, batch.schema.field(at).type))
 
-    joined = some.join(own, "_row").drop("_row")
-    columns = [c for c in docs.columns if c != "_found"]
-    replaced = map_batches(joined, put, joined.schema).select(*columns, F.size("_found").alias("n_replaced"))
-    return found.where(F.size("_found") == 0).select(*columns, F.lit(0).alias("n_replaced")).unionByName(replaced)
+    joined = some.join(own, row_).drop(row_)
+    columns = [c for c in docs.columns if c != places_]
+    replaced = map_batches(joined, put, joined.schema).select(*columns, F.size(places_).alias("n_replaced"))
+    return found.where(F.size(places_) == 0).select(*columns, F.lit(0).alias("n_replaced")).unionByName(replaced)

@@ -24,6 +24,14 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+def free_prefix(df: DataFrame) -> str:
+    """A beginning that no column of ``df`` has, for the names of columns added for a while."""
+    prefix = "_"
+    while any(c.startswith(prefix) for c in df.columns):
+        prefix += "_"
+    return prefix
+
+
 def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
     """Applies ``fn`` to each Arrow batch of ``df``; batches without a result are left out."""
 

@@ -22,3 +22,13 @@ def test_no_labels_and_no_documents(spark, docs, no_docs):
     model = quality.train(docs, spark.createDataFrame([(1, None)], "doc_id long, quality int"))
     assert {r.score for r in quality.score(docs, model).collect()} == {0.5}
     assert quality.score(no_docs, model).count() == 0
+
+
+def test_scores_do_not_depend_on_the_order_of_rows(spark, words):
+    rows = [(i % 150, " ".join(words[i % 90:i % 90 + 25]), "x") for i in range(180)]  # some ids have two texts
+    labels = spark.createDataFrame([(i, i % 2) for i in range(150)] + [(3, 0)], "doc_id long, quality int")
+    found = []
+    for parts, some in ((1, rows), (7, rows[::-1])):
+        table = spark.createDataFrame(some, "doc_id long, text string, score string").repartition(parts)
+        found.append(sorted(map(tuple, quality.score(table, quality.train(table, labels, steps=50)).collect())))
+    assert found[0] == found[1]

@@ -55,3 +55,11 @@ def test_values_after_key_words_are_candidates():
                         ("secret token: x1", "x1"), ("redis://:p@ss@host/0", "p@ss")):
         assert value in [text[a:b] for a, b in secrets.candidates(text)]
     assert secrets.candidates("nothing to see") == []
+
+
+def test_nothing_to_learn_from(spark, no_docs):
+    none = spark.createDataFrame([], "path string, before string, candidate string, after string, is_secret boolean")
+    forest = secrets.train(none)
+    text = spark.createDataFrame([(1, "password = 'Zx81kqPl0v!7'")], "doc_id long, text string")
+    assert {r.score for r in secrets.find_secrets(text, forest).collect()} == {0.0}
+    assert secrets.find_secrets(no_docs, forest).count() == 0
