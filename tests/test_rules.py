@@ -2,48 +2,88 @@
 
 from __future__ import annotations
 
+import calendar
+import datetime
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from catalogframes.functions.dates import with_date_bounds, with_instants_differ
+from catalogframes.functions.text import slug
 from catalogframes.namespaces import DCAT, DCT, RDF_TYPE, SCHEMA, XSD
+from catalogframes.operators.export import schemaorg_coverage
 from catalogframes.operators.harvest import detect_changes, reuse_resource_ids, source_configs
 from catalogframes.operators.normalize import reconcile_rights_columns
 from catalogframes.sources.ntriples import write_ntriples
 from catalogframes.sources.rdf_text import parse_document, parse_ntriples
 
-DT, D, SDT, SD, GYM, GY = (XSD + "dateTime", XSD + "date", SCHEMA + "DateTime", SCHEMA + "Date",
-                           XSD + "gYearMonth", XSD + "gYear")
-
-# (datatype, text, earliest instant, latest instant); None means the value is rejected.
-DATE_CASES = [
-    (DT, "2031-07-09T16:45:10", "2031-07-09T16:45:10", "2031-07-09T16:45:10"),
-    (SDT, "2031-07-09T16:45", "2031-07-09T16:45:00", "2031-07-09T16:45:00"),
-    (DT, "2031-07-09T16:45:10Z", "2031-07-09T16:45:10+00:00", "2031-07-09T16:45:10+00:00"),
-    (DT, "2031-07-09T16:45:10.5-0330", "2031-07-09T16:45:10.500000-03:30", "2031-07-09T16:45:10.500000-03:30"),
-    (DT, "2031-07-09T16:45+02:00", "2031-07-09T16:45:00+02:00", "2031-07-09T16:45:00+02:00"),
-    (DT, "2031-07-09T16:45:10.000", "2031-07-09T16:45:10", "2031-07-09T16:45:10"),
-    (D, "2032-2-8", "2032-02-08T00:00:00", "2032-02-08T23:59:59.999999"),
-    (D, "2032-02-29T23:10:00", "2032-02-29T00:00:00", "2032-02-29T23:59:59.999999"),
-    (D, "2032-09", "2032-09-01T00:00:00", "2032-09-01T23:59:59.999999"),
-    (SD, "2032-10-31", "2032-10-31T00:00:00", "2032-10-31T23:59:59.999999"),
-    (GYM, "2033-2", "2033-02-01T00:00:00", "2033-02-28T23:59:59.999999"),
-    (GYM, "2032-02-17", "2032-02-01T00:00:00", "2032-02-29T23:59:59.999999"),
-    (GYM, "2033-12", "2033-12-01T00:00:00", "2033-12-31T23:59:59.999999"),
-    (GY, "2034-08-01", "2034-01-01T00:00:00", "2034-12-31T23:59:59.999999"),
-    *[(kind, text, None, None) for kind, text in [
-        (SDT, "2031-07-09"), (DT, "2031-07-09 16:45:10"), (DT, "2031-07"), (DT, "2031-07-09T16:45:60"), (DT, "2031-07-09T16:45:75"),
-        (DT, "2031-07-41T16:45:10"), (D, "2031"), (D, "2031-9"), (D, "2031-04-31"), (D, "2033-02-29"), (SD, "2032-10-31T08:00:00"),
-        (SD, "2032-10"), (GYM, "2033-13"), (GYM, "2033-4-12"), (GY, "77"), (GY, "-2034"), (None, "2031-07-09"),
-        (XSD + "string", "2031-07-09")]],
-]
+DAY_START, DAY_END = "T00:00:00", "T23:59:59.999999"
+
+
+def read_date(datatype, text):
+    """The earliest and latest instant of a typed date, or two times None, from the rule read word by word."""
+    kind = (datatype or "").replace(XSD, "xsd:").replace(SCHEMA, "schema:")
+    if kind in ("xsd:dateTime", "schema:DateTime"):
+        found = re.fullmatch(r"(\d{4}-\d\d-\d\d)T(\d\d:\d\d)(:\d\d)?(?:\.(\d+))?(Z|[+-]\d\d:?\d\d)?", text)
+        if not found or found[4] and not found[3]:
+            return None, None
+        day, minute, second, fraction, offset = found.groups("")
+        try:
+            moment = datetime.datetime.strptime(f"{day} {minute}{second or ':00'}", "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            return None, None
+        if moment.second != int((second or ":0")[1:]):
+            return None, None
+        given = moment.isoformat() + (f".{fraction:0<6}" if fraction.strip("0") else "")
+        given += "+00:00" if offset == "Z" else offset[:3] + ":" + offset[-2:] if offset else ""
+        return given, given
+    if kind == "xsd:date":
+        text = text.split("T")[0]
+        text = text + "-1" if re.fullmatch(r"\d{4}-\d\d", text) else text
+    if kind in ("xsd:date", "schema:Date"):
+        parts = re.fullmatch(r"(\d{4})-(\d\d?)-(\d\d?)", text)
+    elif kind == "xsd:gYearMonth":
+        parts = re.fullmatch(r"(\d{4})-(\d\d?)", text[:7])
+    else:
+        parts = re.fullmatch(r"(\d{4})", text[:4]) if kind == "xsd:gYear" else None
+    try:
+        year, month, day = (*map(int, parts.groups()), 1, 1)[:3]
+        first = datetime.date(year, month, day)
+    except (AttributeError, ValueError):
+        return None, None
+    last = {1: datetime.date(year, 12, 31), 2: datetime.date(year, month, calendar.monthrange(year, month)[1]), 3: first}[len(parts.groups())]
+    return f"{first}{DAY_START}", f"{last}{DAY_END}"
 
 
 def test_date_bounds(spark):
-    rows = [(i, dt, text) for i, (dt, text, _, _) in enumerate(DATE_CASES)]
-    df = spark.createDataFrame(rows, "i int, datatype string, o string")
-    got = {r["i"]: (r["s"], r["e"]) for r in with_date_bounds(df, "o", "datatype", start="s", end="e").collect()}
-    assert got == {i: (s, e) for i, (_, _, s, e) in enumerate(DATE_CASES)}
+    rng = random.Random(12)
+
+    def number(low, high, width):
+        return str(rng.randint(low, high)).zfill(rng.choice([width, width, width, 1]))
+
+    rows = []
+    for i in range(6000):
+        text = "-".join([number(1, 2999, 4), number(0, 13, 2), number(0, 32, 2)][:rng.choice([1, 2, 3, 3, 3])])
+        if rng.random() < 0.5:
+            text += rng.choice("TTTTT ") + ":".join([number(0, 24, 2), number(0, 60, 2), number(0, 61, 2)][:rng.choice([1, 2, 3, 3])])
+            text += rng.choice(["", "", ".5", ".000", ".120340"]) + rng.choice(["", "", "Z", "+02:00", "-0330", "+1"])
+        kind = rng.choice([XSD + "dateTime", SCHEMA + "DateTime", XSD + "date", SCHEMA + "Date", XSD + "gYearMonth", XSD + "gYear", XSD + "string", None])
+        rows.append((i, kind, text))
+    found = with_date_bounds(spark.createDataFrame(rows, "i int, datatype string, o string"), "o", "datatype", start="s", end="e").collect()
+    wrong = [(rows[r.i], (r.s, r.e), read_date(*rows[r.i][1:])) for r in found if (r.s, r.e) != read_date(*rows[r.i][1:])]
+    assert len(found) == len(rows) and not wrong, wrong[:5]
+    assert sum(r.s is not None for r in found) > 1000
+
+
+def test_coverage_of_a_single_bound_and_slugs(spark):
+    periods = [[("2031-02-30T10:00", None)], [("", "2031")], [("unknown to us", "")], [("2031-02", "2032")], [("", None)], []]
+    table = spark.createDataFrame([(i, p) for i, p in enumerate(periods)], "i int, t array<struct<start_date:string,end_date:string>>")
+    found = {r.i: r.c for r in table.select("i", schemaorg_coverage(F.col("t")).alias("c")).collect()}
+    assert found == {0: "2031-02-30", 1: "2031", 2: "unknown to us", 3: "2031-02/2032", 4: None, 5: None}
+    words = spark.createDataFrame([("  Việt  Nam m² ",), ("Ÿçéñ-Ǻ",)], "t string")
+    assert [r[0] for r in words.select(slug(F.col("t"))).collect()] == ["viet-nam-m", "ycen-a"]
 
 
 # Licence homepages as the licence vocabulary writes them; the Creative Commons ones contain 'cc'.
