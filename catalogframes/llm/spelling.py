@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogframes.llm.text import ascii_lower
-from catalogframes.session import materialize, ship_package
+from catalogframes.session import discard, materialize, ship_package
 
 #: Letters that an edge spans at the first level, and how many times more at each further one.
 FIRST_SPAN = 2
@@ -84,6 +84,7 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     replaced = (opened.select("word", "node", "own", "rest", behind).join(branches, ["node", "behind"]).where(F.col("other") > F.col("own"))
                 .select("word", F.expr("substring(rest, 2)").alias("rest"), F.col("branch").alias("node")))
     states = materialize(dropped.unionByName(replaced), "trie-states")
+    discard(steps)
 
     span, left = FIRST_SPAN, (longest + 1) // 2
     while left > 0:
@@ -91,7 +92,8 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
         edges = words.mapInArrow(lambda batches, span=span: _edges(batches, span), "node long, label string, child long").distinct()
         moved = (states.where("rest != ''").withColumn("label", label).join(edges, ["node", "label"])
                  .select("word", F.expr(f"substring(rest, {span + 1})").alias("rest"), F.col("child").alias("node")))
-        states = materialize(states.where("rest = ''").unionByName(moved), "trie-states")
+        before, states = states, materialize(states.where("rest = ''").unionByName(moved), "trie-states")
+        discard(before)
         left, span = left - span, span * SPAN_GROWTH
 
     ends = words.mapInArrow(_ends, "node long, near string")
