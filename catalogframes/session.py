@@ -20,6 +20,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Paths of the tables that this process made with ``materialize``.
+_MADE: set[str] = set()
+
+
 def build_session(master: str = "local[*]", app: str = "catalogframes", **conf: str) -> SparkSession:
     """A session with the recommended settings; extra settings override them."""
     builder = (SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false")
@@ -67,9 +71,23 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = new_scratch_path(spark, name)
     df.write.mode("error").parquet(path)
+    _MADE.add(_hadoop_fs(spark, path)[1].toUri().getPath())
     return spark.read.parquet(path)
 
 
+def discard(table: DataFrame) -> None:
+    """Removes a table that this run made with ``materialize`` and that no later step reads.
+
+    Anything outside the scratch folder is left alone.
+    """
+    spark = table.sparkSession
+    for path in {file.rsplit("/", 1)[0] for file in table.inputFiles()}:
+        _, root = _hadoop_fs(spark, scratch_root(spark))
+        fs, folder = _hadoop_fs(spark, path)
+        if folder.toUri().getPath() in _MADE and folder.getParent().toUri().getPath() == root.toUri().getPath():
+            fs.delete(folder, True)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per session).
 

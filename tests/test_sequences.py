@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from catalogframes.operators.sequences import with_previous
+from catalogframes.session import discard, fs_exists, materialize
 
 
 def _rows():
@@ -45,6 +46,15 @@ def test_large_table_with_columns_that_are_not_needed(spark):
     assert found.count() == 500_000 and wrong.count() == 0
 
 
+def test_only_tables_made_in_the_run_are_discarded(spark, tmp_path):
+    made, other = materialize(spark.range(3), "made"), str(tmp_path / "other")
+    spark.range(3).write.parquet(other)
+    folder = made.inputFiles()[0].rsplit("/", 1)[0]
+    for table in (made, spark.read.parquet(other)):
+        discard(table)
+    assert not fs_exists(spark, folder) and fs_exists(spark, other)
+
+
 def test_hot_key_is_split_over_several_chunks(spark):
     df = spark.createDataFrame(_rows(), "key string, t int, tie string, v int")
     ranged = df.repartitionByRange(8, "key", "t", "tie").withColumn("chunk", F.spark_partition_id())
