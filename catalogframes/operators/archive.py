@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalogframes.functions.text import clean_url
+from catalogframes.namespaces import DCAT, DCT, RDF_TYPE
 from catalogframes.operators.links import trace_origins
 from catalogframes.operators.normalize import format_key, media_key
 from catalogframes.operators.records import field, latest_package_revisions, parse_bodies
@@ -97,6 +99,46 @@ def resource_list_changes(archive: DataFrame) -> DataFrame:
                                            "edited array<string>, moved long")
 
 
+# ----------------------------------------------------------------------------- published graph
+
+
+def published_graph(archive: DataFrame, site_url: str) -> DataFrame:
+    """The statements (``s``, ``p``, ``o``, ``o_kind``, ``lang``) that a portal publishes about its active packages.
+
+    Packages without ``uri`` are not published; NULL and empty values give nothing.  The result is
+    a set: several packages may make one statement.
+    """
+    resources = field("resources", type_="array<struct<id string, url string, title map<string,string>>>")
+    rows = active_packages(archive).select("package_id", field("uri").alias("s"), field("identifier").alias("identifier"),
+                                           field("title", type_="map<string,string>").alias("title"),
+                                           field("is_version_of", type_="array<string>").alias("older"), resources.alias("resources")).where("s <> ''")
+
+    def say(s: Column, p: str, o: Column, kind: str = "iri", lang: Column | None = None) -> Column:
+        text = F.lit(None).cast("string")
+        return F.struct(s.alias("s"), F.lit(p).alias("p"), o.alias("o"), F.lit(kind).alias("o_kind"), (text if lang is None else lang).alias("lang"))
+
+    def titles(s: Column, title: Column) -> Column:
+        return F.transform(F.coalesce(F.map_entries(title), F.array()), lambda t: say(s, DCT + "title", t["value"], "literal", t["key"]))
+
+    s = F.col("s")
+    own = F.concat(F.array(say(s, RDF_TYPE, F.lit(DCAT + "Dataset")), say(s, DCT + "identifier", F.col("identifier"), "literal")), titles(s, F.col("title")),
+                   F.transform(F.coalesce("older", F.array()), lambda o: say(s, DCT + "isVersionOf", o, "literal")))
+    listed = rows.select("s", "package_id", F.explode("resources").alias("r")).where("r.id <> ''").withColumn(
+        "node", F.concat(F.lit(site_url.rstrip("/") + "/dataset/"), "package_id", F.lit("/resource/"), "r.id"))
+    node = F.col("node")
+    of_resource = F.concat(F.array(say(s, DCAT + "distribution", node), say(node, RDF_TYPE, F.lit(DCAT + "Distribution")),
+                                   say(node, DCAT + "accessURL", clean_url(F.col("r.url")))), titles(node, F.col("r.title")))
+    return rows.select(F.inline(own)).unionByName(listed.select(F.inline(of_resource))).where("o <> ''").distinct()
+
+
+def graph_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The statements that only one of two graphs has, with ``change``: ``insert`` or ``delete``."""
+    sides = old.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True)))
+    found = sides.groupBy(*old.columns).agg(F.bool_and("new").alias("only_new"), F.bool_or("new").alias("in_new"))
+    return found.where(F.col("only_new") | ~F.col("in_new")).select(
+        F.when(F.col("only_new"), F.lit("insert")).otherwise(F.lit("delete")).alias("change"), *old.columns)
+
+
 # ----------------------------------------------------------------------------- formats
 
 

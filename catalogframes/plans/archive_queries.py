@@ -12,10 +12,14 @@ from catalogframes.operators.analytics import dataset_themes
 from catalogframes.operators.links import follow_to_end
 from catalogframes.operators.merging import merge_documents
 from catalogframes.operators.spans import covered_spans
+from catalogframes.plans.export_queries import SITE_URL
 from catalogframes.plans.harvest_queries import summarize_pagination_of
 from catalogframes.plans.inputs import crosswalks, landed_pages, table
 from catalogframes.session import materialize, new_scratch_path
-from catalogframes.sources.ntriples import statements_of_lines
+from catalogframes.sources.ntriples import statements_of_lines, write_ntriples
+
+#: When the published graph of the archive was last brought up to date.
+PUBLISHED_AT = "2026-04-01 00:00:00"
 
 
 def load_statement_dumps(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
@@ -83,3 +87,18 @@ def resource_list_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 def suggest_known_formats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Known file types that are spelt like the unknown formats of archived resources."""
     return R.suggest_formats(table(spark, base_dir, "package_archive"), crosswalks(spark, base_dir))
+
+
+def publish_graph_changes(spark: SparkSession, base_dir: str, target: str | None = None, published_at: str = PUBLISHED_AT) -> DataFrame:
+    """What to insert into and delete from the graph published at ``published_at`` to make it current.
+
+    Written as N-Triples files to ``insert`` and ``delete`` under ``target``, a new scratch folder
+    unless named.
+    """
+    archive = table(spark, base_dir, "package_archive")
+    before = archive.where(F.col("revision_at") <= F.lit(published_at).cast("timestamp_ntz"))
+    changes = materialize(R.graph_changes(R.published_graph(before, SITE_URL), R.published_graph(archive, SITE_URL)), "graph-changes")
+    target = (target or new_scratch_path(spark, "graph-update")).rstrip("/")
+    for change in ("insert", "delete"):
+        write_ntriples(changes.where(F.col("change") == change).withColumn("datatype", F.lit(None).cast("string")), f"{target}/{change}")
+    return changes

@@ -93,3 +93,24 @@ def test_suggested_formats(spark, sf_small):
             least = min(near.values())
             expected[key] = (expected.get(key, (0,))[0] + 1, *((least, [k for k in known if near[k] == least]) if least <= 2 else (None, [])))
     assert found == expected
+
+
+def test_graph_changes(spark):
+    def package(p, uri, **more):
+        return json.dumps({"state": "active", "uri": uri, "identifier": p, "title": {"de": "T", "fr": ""}} | more)
+
+    site = "https://portal.example"
+    res = [{"id": "r1", "url": "http://f.example/a b", "title": {"en": "R"}}, {"id": None, "url": "http://lost.example"}, {"id": "r2", "url": "-"}]
+    old = [("p", DAY, package("p", "u/1", is_version_of=["u/0", ""])), ("q", DAY, package("p", "u/1")), ("gone", DAY, package("g", "u/g")), ("none", DAY, package("n", ""))]
+    later = DAY + datetime.timedelta(1)
+    new = old + [("p", later, package("p", "u/1", resources=res)), ("gone", later, json.dumps({"state": "deleted", "uri": "u/g"}))]
+    graphs = [archive.published_graph(spark.createDataFrame(rows, SCHEMA), site) for rows in (old, new)]
+    before, after = ({tuple(r) for r in g.collect()} for g in graphs)
+    changes = archive.graph_changes(*graphs).collect()
+    inserted, deleted = ({tuple(r)[1:] for r in changes if r.change == c} for c in ("insert", "delete"))
+    assert len(changes) == len(inserted) + len(deleted) and inserted == after - before and deleted == before - after
+    short = {(s.rsplit("/", 1)[-1], p.rsplit("/", 1)[-1].rsplit("#", 1)[-1], o.rsplit("/", 1)[-1], kind, lang) for s, p, o, kind, lang in inserted}
+    assert short == {("1", "distribution", "r1", "iri", None), ("1", "distribution", "r2", "iri", None), ("r1", "type", "dcat#Distribution", "iri", None),
+                     ("r2", "type", "dcat#Distribution", "iri", None), ("r1", "accessURL", "a%20b", "iri", None), ("r1", "title", "R", "literal", "en")}
+    assert {(s, p.rsplit("/", 1)[-1].rsplit("#", 1)[-1], o) for s, p, o, *_ in deleted} == {
+        ("u/1", "isVersionOf", "u/0"), ("u/g", "type", "http://www.w3.org/ns/dcat#Dataset"), ("u/g", "identifier", "g"), ("u/g", "title", "T")}
