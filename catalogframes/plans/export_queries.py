@@ -281,7 +281,7 @@ first_period AS (
   FROM periods WHERE len(ts) > 0)
 SELECT package_id,
   CASE WHEN start_date <> '' AND end_date <> '' THEN start_date || '/' || end_date
-       ELSE regexp_replace(start_date || end_date, '^([0-9]{4}-[0-9]{2}-[0-9]{2}).*$', '\1', 's') END AS coverage
+       ELSE regexp_replace(start_date || end_date, '^([0-9]{4}-[0-9]{2}-[0-9]{2}).*$', '\\1', 's') END AS coverage
 FROM first_period WHERE start_date <> '' OR end_date <> ''
 """
 
