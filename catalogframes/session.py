@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators are tuned for: adaptive execution (coalescing, skew splits and
 # runtime broadcast of small join sides measured after their shuffle), and Arrow batches
-# bounded in bytes so that large catalog pages stream through the decoder.
+# bounded in rows so that large catalog pages stream through the decoder.  Plans have
+# thousands of expressions, and noting the calling line of each would double their build time.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +18,7 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
     "spark.sql.session.timeZone": "UTC",
     "spark.driver.memory": "4g",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
