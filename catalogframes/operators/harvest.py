@@ -171,8 +171,8 @@ def organizations_by_id(organizations: DataFrame) -> DataFrame:
 
 
 def owner_status(identifier: Column, owner_org: Column, org_ids: Column) -> Column:
-    """'ok', 'unknown organization' or 'wrong owner' for an identifier with '@' (else NULL)."""
-    return (F.when(~identifier.contains("@"), F.lit(None))
+    """'ok', 'unknown organization' or 'wrong owner' for an identifier with '@' (else NULL, also without identifier)."""
+    return (F.when(~F.coalesce(identifier.contains("@"), F.lit(False)), F.lit(None))
             .when(org_ids.isNull(), F.lit("unknown organization"))
             .when(F.array_contains(org_ids, owner_org), F.lit("ok"))
             .otherwise(F.lit("wrong owner")))
