@@ -40,6 +40,10 @@ class CatalogHistory:
         (versions.select(*VERSION, "step").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("step").parquet(f"{self.folder}/steps"))
 
+    def add_steps(self, versions: DataFrame) -> None:
+        """As ``add``, for many steps at once: each gets one file, or several if it is large, not one a task."""
+        self.add(versions.hint("rebalance", "step"))
+
     def compact(self, through: int) -> None:
         """Lays out all versions up to step ``through`` anew."""
         parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))

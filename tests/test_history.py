@@ -1,6 +1,7 @@
 """The catalog stays readable as it stood after any step; a harvest's versions follow its runs."""
 
 import datetime
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -80,3 +81,17 @@ def test_versions_of_packages(spark, sf_small):
     assert found.keys() == stored | {p for p, rows in reached.items() if rows}
     assert all(found[p] == (rows[-1].source_id, rows[-1].run_id, steps[rows[-1].source_id, rows[-1].run_id])
                for p, rows in reached.items() if rows)
+
+
+def _files(folder):
+    return [f for _, _, names in os.walk(folder) for f in names if f.endswith(".parquet")]
+
+
+def test_steps_added_together_have_few_files(spark):
+    versions = spark.range(0, 400, 1, 8).select(
+        F.concat(F.lit("p"), F.col("id")).alias("package_id"), F.lit(DAY).cast("timestamp_ntz").alias("revision_at"), F.lit("s").alias("source_id"),
+        F.lit("r").alias("run_id"), F.lit("{}").alias("body"), (F.col("id") % 20).alias("step"))
+    history = CatalogHistory(spark, new_scratch_path(spark, "history"))
+    history.add_steps(versions)
+    assert history.versions(19).count() == 400
+    assert len(_files(history.folder)) == 20
