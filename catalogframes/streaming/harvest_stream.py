@@ -28,7 +28,7 @@ from catalogframes.operators.history import CatalogHistory
 from catalogframes.operators.records import latest_package_revisions, typed_packages
 from catalogframes.operators.vocab import Crosswalks
 from catalogframes.session import fs_exists, fs_touch, materialize
-from catalogframes.sources.pages import decode_pages, parsed_pages_of, rejects_of, statements_of
+from catalogframes.sources.pages import by_source, decode_pages, parsed_pages_of, rejects_of, statements_of
 from catalogframes.sources.tables import SOURCE_PAGES
 
 STATEMENTS = ["doc_id", "ord", "s", "p", "o", "o_kind", "lang", "datatype"]
@@ -58,7 +58,7 @@ def ingest_stream(spark: SparkSession, pages_dir: str, out_dir: str, checkpoint:
     out_dir = out_dir.rstrip("/")
 
     def batch(pages: DataFrame, batch_id: int) -> None:
-        decoded = decode_pages(pages).withColumn("batch_id", F.lit(batch_id))
+        decoded = decode_pages(by_source(pages)).withColumn("batch_id", F.lit(batch_id))
         staged = f"{out_dir}/_decoded/batch_id={batch_id}"
         decoded.drop("batch_id").write.mode("overwrite").parquet(staged)
         rows = pages.sparkSession.read.parquet(staged).withColumn("batch_id", F.lit(batch_id))
@@ -93,7 +93,7 @@ def harvest_stream(spark: SparkSession, pages_dir: str, state_dir: str, checkpoi
     def batch(pages: DataFrame, batch_id: int) -> None:
         s = pages.sparkSession
         staged = f"{state_dir}/_decoded/batch_id={batch_id}"
-        decode_pages(pages).write.mode("overwrite").parquet(staged)
+        decode_pages(by_source(pages)).write.mode("overwrite").parquet(staged)
         decoded = s.read.parquet(staged)
         statements, parsed = statements_of(decoded), parsed_pages_of(decoded)
         stopped_runs(statements, parsed).write.mode("overwrite").parquet(f"{state_dir}/stopped_runs/batch_id={batch_id}")
