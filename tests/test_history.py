@@ -95,3 +95,11 @@ def test_steps_added_together_have_few_files(spark):
     history.add_steps(versions)
     assert history.versions(19).count() == 400
     assert len(_files(history.folder)) == 20
+
+
+def test_runs_have_few_files(spark):
+    events = spark.range(0, 400, 1, 8).select(
+        F.concat(F.lit("r"), F.col("id") % 20).alias("run_id"), F.col("id").cast("string").alias("object_id"))
+    target = new_scratch_path(spark, "changes")
+    assert write_changes(events, events.select("run_id").distinct(), target).count() == 400
+    assert len(_files(target)) == 20
