@@ -98,13 +98,14 @@ def harvest_stream(spark: SparkSession, pages_dir: str, state_dir: str, checkpoi
         statements, parsed = statements_of(decoded), parsed_pages_of(decoded)
         stopped_runs(statements, parsed).write.mode("overwrite").parquet(f"{state_dir}/stopped_runs/batch_id={batch_id}")
         stops = void_runs(s, state_dir, batch_id)
-        latest = materialize(history.as_of(batch_id - 1, stops), "catalog-before")
+        # The only step that reads all stored bodies; matching and naming share what it finds.
+        stored = materialize(typed_packages(history.as_of(batch_id - 1, stops), active_only=False).drop("doc"), "stored-packages")
         out = harvest(HarvestInputs(statements=statements, parsed_pages=parsed, stops=stops, sources=sources, organizations=organizations,
-                                    stored=materialize(typed_packages(latest).drop("doc"), "stored-packages"), crosswalks=cw))
+                                    stored=stored.where(F.col("state") == "active"), crosswalks=cw))
         tag = F.lit(batch_id).cast("long")
         _replace_partition(out["actions"].withColumn("batch_id", tag), f"{state_dir}/actions", "batch_id")
         _replace_partition(out["changes"].withColumn("batch_id", tag), f"{state_dir}/changes", "batch_id")
-        history.add(new_revisions(out, latest).withColumn("step", tag))
+        history.add(new_revisions(out, stored).withColumn("step", tag))
         if batch_id % COMPACTED_BATCHES == COMPACTED_BATCHES - 1:
             history.compact(batch_id)
 
