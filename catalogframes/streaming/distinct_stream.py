@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from catalogframes.namespaces import DCAT, RDF_TYPE
 from catalogframes.operators.graph import DATASET, project_distributions
-from catalogframes.sources.pages import by_source, decode_pages, statements_of
+from catalogframes.sources.pages import statements_of, write_decoded
 from catalogframes.streaming.harvest_stream import page_stream
 
 #: Two to this power registers a sketch: a standard error under one per cent.
@@ -36,9 +36,7 @@ def distinct_url_stream(spark: SparkSession, pages_dir: str, state_dir: str, che
     state_dir = state_dir.rstrip("/")
 
     def batch(pages: DataFrame, batch_id: int) -> None:
-        staged = f"{state_dir}/_decoded/batch_id={batch_id}"
-        decode_pages(by_source(pages)).write.mode("overwrite").parquet(staged)
-        urls = offered_urls(statements_of(pages.sparkSession.read.parquet(staged)))
+        urls = offered_urls(statements_of(write_decoded(pages, f"{state_dir}/_decoded/batch_id={batch_id}")))
         (urls.groupBy("source_id", "doc_id").agg(F.hll_sketch_agg("url", SKETCH_BITS).alias("sketch")).groupBy("source_id")
          .agg(F.count("*").alias("pages"), F.hll_union_agg("sketch").alias("sketch"))
          .write.mode("overwrite").parquet(f"{state_dir}/sketches/batch_id={batch_id}"))

@@ -28,7 +28,7 @@ from catalogframes.operators.history import CatalogHistory
 from catalogframes.operators.records import latest_package_revisions, typed_packages
 from catalogframes.operators.vocab import Crosswalks
 from catalogframes.session import fs_exists, fs_touch, materialize
-from catalogframes.sources.pages import by_source, decode_pages, parsed_pages_of, rejects_of, statements_of
+from catalogframes.sources.pages import parsed_pages_of, rejects_of, statements_of, write_decoded, written_pages
 from catalogframes.sources.tables import SOURCE_PAGES
 
 STATEMENTS = ["doc_id", "ord", "s", "p", "o", "o_kind", "lang", "datatype"]
@@ -58,13 +58,8 @@ def ingest_stream(spark: SparkSession, pages_dir: str, out_dir: str, checkpoint:
     out_dir = out_dir.rstrip("/")
 
     def batch(pages: DataFrame, batch_id: int) -> None:
-        decoded = decode_pages(by_source(pages)).withColumn("batch_id", F.lit(batch_id))
-        staged = f"{out_dir}/_decoded/batch_id={batch_id}"
-        decoded.drop("batch_id").write.mode("overwrite").parquet(staged)
-        rows = pages.sparkSession.read.parquet(staged).withColumn("batch_id", F.lit(batch_id))
-        _replace_partition(statements_of(rows).select(*STATEMENTS, "source_id", "batch_id"),
-                           f"{out_dir}/statements", "batch_id")
-        _replace_partition(rejects_of(rows).withColumn("batch_id", F.lit(batch_id)), f"{out_dir}/rejects", "batch_id")
+        decoded = write_decoded(pages, f"{out_dir}/statements/batch_id={batch_id}")
+        rejects_of(decoded).write.mode("overwrite").parquet(f"{out_dir}/rejects/batch_id={batch_id}")
 
     query = (page_stream(spark, pages_dir, max_files_per_trigger).writeStream
              .option("checkpointLocation", checkpoint).foreachBatch(batch).trigger(availableNow=True).start())
@@ -92,9 +87,7 @@ def harvest_stream(spark: SparkSession, pages_dir: str, state_dir: str, checkpoi
 
     def batch(pages: DataFrame, batch_id: int) -> None:
         s = pages.sparkSession
-        staged = f"{state_dir}/_decoded/batch_id={batch_id}"
-        decode_pages(by_source(pages)).write.mode("overwrite").parquet(staged)
-        decoded = s.read.parquet(staged)
+        decoded = write_decoded(pages, f"{state_dir}/_decoded/batch_id={batch_id}")
         statements, parsed = statements_of(decoded), parsed_pages_of(decoded)
         stopped_runs(statements, parsed).write.mode("overwrite").parquet(f"{state_dir}/stopped_runs/batch_id={batch_id}")
         stops = void_runs(s, state_dir, batch_id)
@@ -171,4 +164,4 @@ def change_history(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def ingested_statements(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/statements").select(*STATEMENTS)
+    return statements_of(written_pages(spark, f"{out_dir.rstrip('/')}/statements")).select(*STATEMENTS)
