@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from catalogframes.functions.dates import with_date_bounds
+from catalogframes.namespaces import XSD
 from catalogframes.operators.records import typed_packages
 
 
@@ -19,3 +21,12 @@ def test_stored_body_is_parsed_once(spark):
     assert sorted((r.package_id, r.identifier, r.state) for r in stored.collect()) == [("a", "x@org", "active"), ("b", None, "deleted")]
     assert [r.package_id for r in typed_packages(latest).collect()] == ["a"]
     assert _plan(typed_packages(latest).drop("doc")).lower().count("parsejson") == 1
+
+
+def test_date_text_is_taken_apart_once(spark):
+    rows = [("2024-02", XSD + "gYearMonth"), ("2024-05-06T07:08:09Z", XSD + "dateTime"), ("2024-05-06T07:08:60Z", XSD + "dateTime")]
+    dated = with_date_bounds(spark.createDataFrame(rows, "o string, dt string"), "o", "dt", start="first", end="last")
+    assert [(r.first, r.last) for r in dated.select("first", "last").collect()] == [
+        ("2024-02-01T00:00:00", "2024-02-29T23:59:59.999999"), ("2024-05-06T07:08:09+00:00",) * 2, (None, None)]
+    plan = _plan(dated)
+    assert plan.count("regexp_extract(") == 0 and plan.count("$1|$2") == 1 and "format_string(" not in plan
