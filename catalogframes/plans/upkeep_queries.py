@@ -87,11 +87,13 @@ def stale_datasets_by_source(spark: SparkSession, base_dir: str, days: int = STA
                  .groupBy("doc_id", F.col("s").alias("node")).agg(F.max("ord").alias("last_type")))
     own = F.when(F.col("node").startswith("_:"), F.concat_ws(" ", "doc_id", "node")).otherwise(F.col("node"))
     same = [F.col("source_id"), F.col("identifier").isNull().alias("unnamed"), F.coalesce("identifier", own).alias("dataset")]
-    row = F.struct("doc_id", "node", "identifier", "modified", "fetched_at")
-    last = (nodes.join(last_type, ["doc_id", "node"]).groupBy(*same)
+    row = F.struct("doc_id", "node", "identifier", "modified", "fetched_at", "_modified")
+    # Dates are read before the grouping, so that the condition on the age doesn't repeat their parsing.
+    timed = with_iso_instant(nodes, "modified", "_modified", PAGE_ZONE)
+    last = (timed.join(last_type, ["doc_id", "node"]).groupBy(*same)
             .agg(F.max_by(row, F.struct("fetched_at", "doc_id", "last_type")).alias("last")).select("source_id", "last.*"))
-    timed = with_iso_instant(last, "modified", "_modified", PAGE_ZONE).withColumn("_fetched", F.call_function(
-        "convert_timezone", F.lit(PAGE_ZONE), F.lit("UTC"), F.col("fetched_at")))
+    fetched = F.call_function("convert_timezone", F.lit(PAGE_ZONE), F.lit("UTC"), F.col("fetched_at"))
     day = 86_400_000_000
-    return timed.withColumn("_age", F.expr("timestampdiff(MICROSECOND, _modified, _fetched)")).where(F.col("_age") > days * day).select(
+    aged = last.withColumn("_fetched", fetched).withColumn("_age", F.expr("timestampdiff(MICROSECOND, _modified, _fetched)"))
+    return aged.where(F.col("_age") > days * day).select(
         "source_id", "doc_id", "node", "identifier", "modified", "fetched_at", F.floor(F.col("_age") / day).cast("int").alias("age_days"))

@@ -8,6 +8,7 @@ from catalogframes.functions.dates import with_date_bounds
 from catalogframes.namespaces import XSD
 from catalogframes.operators.harvest import detect_changes
 from catalogframes.operators.records import typed_packages
+from catalogframes.plans.upkeep_queries import stale_datasets_by_source
 
 
 def _plan(df) -> str:
@@ -47,3 +48,7 @@ def test_changes_take_each_date_apart_once(spark):
     assert sorted((r.guid, r.changed, r.reason, r.message) for r in found.collect()) == [
         ("a", True, 6, "resource modified date changed: 2026-01-03"), ("b", False, None, None)]
     assert _plan(found).count("$1|$2") == 4
+
+
+def test_stale_datasets_take_each_date_apart_once(spark, sf_small):
+    assert _plan(stale_datasets_by_source(spark, sf_small)).count("$1|$2") == 1
